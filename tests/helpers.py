@@ -59,9 +59,33 @@ def assert_same_rows(spark_df, con, sql: str, places: int = 6) -> int:
     cols = [d[0] for d in con.description]
     assert list(spark_df.columns) == cols, (spark_df.columns, cols)
     g, w = normalise_rows(got, places), normalise_rows(want, places)
-    if g != w:
+    if g != w and not _close_match(got, want):
         extra = list((g - w).items())[:5]
         missing = list((w - g).items())[:5]
         raise AssertionError(f"{len(got)} vs {len(want)} rows; only in Spark: {extra}; "
                              f"only in DuckDB: {missing}")
     return len(got)
+
+
+def _key(row):
+    return tuple("" if isinstance(v, float) else repr(_norm(v, 6)) for v in row)
+
+
+def _close_match(got, want, rel: float = 1e-9, abs_tol: float = 1e-9) -> bool:
+    """Rows match pairwise once sorted by their non-double values, doubles
+    compared with a tolerance (summation order differs between engines)."""
+    if len(got) != len(want):
+        return False
+    gs = sorted(got, key=lambda r: (_key(r), [v for v in r if isinstance(v, float)]))
+    ws = sorted(want, key=lambda r: (_key(r), [v for v in r if isinstance(v, float)]))
+    for a, b in zip(gs, ws):
+        if _key(a) != _key(b):
+            return False
+        for x, y in zip(a, b):
+            if isinstance(x, float) or isinstance(y, float):
+                if x is None or y is None:
+                    if x is not y:
+                        return False
+                elif not math.isclose(x, y, rel_tol=rel, abs_tol=abs_tol):
+                    return False
+    return True

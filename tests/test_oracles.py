@@ -5,6 +5,8 @@ import pytest
 from tests.helpers import assert_same_rows, data_dir, duck
 from tillcraft.plans import basket_jobs as B
 from tillcraft.plans import cleaning_jobs as C
+from tillcraft.plans import review_jobs as R
+from tillcraft.plans import segment_jobs as G
 from tillcraft.plans import sales_jobs as S
 
 CASES = [
@@ -46,3 +48,31 @@ CASES = [
 def test_job_matches_sql(spark, folder, job, sql):
     root = data_dir(folder)
     assert_same_rows(job(spark, root), duck(root), sql)
+
+
+MORE = [
+    (G.rfm_features, G.RFM_FEATURES_SQL),
+    (G.rfm_with_demographics, G.RFM_WITH_DEMOGRAPHICS_SQL),
+    (G.standardize_rfm, G.STANDARDIZE_RFM_SQL),
+    (G.cluster_summary, G.CLUSTER_SUMMARY_SQL),
+    (G.name_clusters, G.NAME_CLUSTERS_SQL),
+    (G.profile_summary, G.PROFILE_SUMMARY_SQL),
+    (R.reviews_with_products, R.REVIEWS_WITH_PRODUCTS_SQL),
+    (R.review_bigrams, R.REVIEW_BIGRAMS_SQL),
+    (R.sentiment_score, R.SENTIMENT_SCORE_SQL),
+    (R.score_reviews, R.SCORE_REVIEWS_SQL),
+    (R.negative_reviews_by_category, R.NEGATIVE_REVIEWS_BY_CATEGORY_SQL),
+    (R.review_sentiment_report, R.REVIEW_SENTIMENT_REPORT_SQL),
+    (R.sentiment_breakdown, R.SENTIMENT_BREAKDOWN_SQL),
+    (R.category_satisfaction, R.CATEGORY_SATISFACTION_SQL),
+    (R.top_complaints_by_category, R.TOP_COMPLAINTS_BY_CATEGORY_SQL),
+    (R.approx_top_negative_bigrams, R.APPROX_TOP_NEGATIVE_BIGRAMS_SQL),
+    (R.rating_sentiment_agreement, R.RATING_SENTIMENT_AGREEMENT_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+@pytest.mark.parametrize("job,sql", MORE, ids=[c[0].__name__ for c in MORE])
+def test_more_jobs_match_sql(spark, folder, job, sql):
+    root = data_dir(folder)
+    assert_same_rows(job(spark, root), duck(root), sql)

@@ -50,14 +50,20 @@ def output_base(spark: SparkSession) -> str:
     """Shared base folder for job outputs.
 
     Uses ``tillcraft.output.dir`` when set, else the session's checkpoint
-    folder. Both must be visible to every executor, so a machine-local
-    default is never invented here.
+    folder, else the warehouse folder where the cluster keeps its tables.
+    All must be visible to every executor, so a machine-local default is
+    never invented here.
     """
     try:
         explicit = spark.conf.get(OUTPUT_DIR_CONF, None)
     except Exception:
         explicit = None
     base = explicit or checkpoint_dir(spark)
+    if not base:
+        try:
+            base = spark.conf.get("spark.sql.warehouse.dir", None)
+        except Exception:
+            base = None
     if not base:
         raise RuntimeError(
             "No shared output folder: set spark.checkpoint.dir (or "
