@@ -5,7 +5,9 @@ import pytest
 from tests.helpers import assert_same_rows, data_dir, duck
 from tillcraft.plans import basket_jobs as B
 from tillcraft.plans import cleaning_jobs as C
+from tillcraft.plans import forecast_jobs as F
 from tillcraft.plans import review_jobs as R
+from tillcraft.plans import synth_jobs as Y
 from tillcraft.plans import segment_jobs as G
 from tillcraft.plans import sales_jobs as S
 
@@ -68,6 +70,11 @@ MORE = [
     (R.top_complaints_by_category, R.TOP_COMPLAINTS_BY_CATEGORY_SQL),
     (R.approx_top_negative_bigrams, R.APPROX_TOP_NEGATIVE_BIGRAMS_SQL),
     (R.rating_sentiment_agreement, R.RATING_SENTIMENT_AGREEMENT_SQL),
+    (F.daily_revenue_calendar, F.DAILY_REVENUE_CALENDAR_SQL),
+    (F.recent_revenue_history, F.RECENT_REVENUE_HISTORY_SQL),
+    (F.forecast_summary, F.FORECAST_SUMMARY_SQL),
+    (F.daily_revenue_by_category, F.DAILY_REVENUE_BY_CATEGORY_SQL),
+    (Y.dense_transaction_ids, Y.DENSE_TRANSACTION_IDS_SQL),
 ]
 
 
