@@ -198,3 +198,7 @@ SELECT reference, count(*) AS rows,
        count(*) FILTER (WHERE status = 'matched') AS matched
 FROM checks GROUP BY reference
 """
+
+DAILY_SALES_SQL = with_valid("""
+SELECT sale_date, count(*) AS sales, CAST(sum(revenue) AS DECIMAL(28,2)) AS revenue
+FROM valid GROUP BY sale_date""")

@@ -1,8 +1,11 @@
 """Headed CSV sink and sources with declared schemas.
 
-Text survives a round trip value for value: every field is quoted on write,
-NULL is written as an empty unquoted field and empty text as ``""``, so the
-two stay distinct. Timestamps keep their microseconds and offset.
+Text survives a round trip value for value: NULL is written as an empty
+unquoted field and empty text as a quoted empty field ``""``. On read, an
+unquoted empty field maps to a private marker that is then taken as NULL,
+while a quoted empty field stays empty text, so the two stay distinct.
+Fields are quoted when they hold a separator, quote or line break; leading
+and trailing spaces are kept. Timestamps keep their microseconds and offset.
 """
 
 from __future__ import annotations
@@ -13,6 +16,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+# What an unquoted empty field reads as before it is taken as NULL; it
+# cannot occur in UTF-8 text written by the sink.
+_NULL_MARKER = "\u0000null\u0000"
+
 _CSV_OPTIONS = {
     "header": "true",
     "sep": ",",
@@ -34,7 +41,6 @@ def write_csv_table(df: DataFrame, path: str, overwrite: bool = False) -> None:
     """
     (df.write.mode("overwrite" if overwrite else "errorifexists")
        .options(**_CSV_OPTIONS)
-       .option("quoteAll", "true")
        .option("nullValue", "")
        .option("emptyValue", '""')
        .csv(path))
@@ -43,7 +49,7 @@ def write_csv_table(df: DataFrame, path: str, overwrite: bool = False) -> None:
 def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a headed CSV folder written by :func:`write_csv_table`."""
     return (spark.read.schema(schema).options(**_CSV_OPTIONS)
-            .option("nullValue", "")
+            .option("nullValue", _NULL_MARKER)
             .option("emptyValue", "")
             .option("mode", "FAILFAST")
             .csv(path))
@@ -60,10 +66,11 @@ def ingest_csv(spark: SparkSession, path: str, schema: StructType,
     """
     with_corrupt = StructType(list(schema.fields) + [StructField(corrupt_column, StringType())])
     raw = (spark.read.schema(with_corrupt).options(**_CSV_OPTIONS)
-           .option("nullValue", "")
+           .option("nullValue", _NULL_MARKER)
            .option("emptyValue", "")
            .option("mode", "PERMISSIVE")
            .option("enforceSchema", "true")
+           .option("recursiveFileLookup", "true")
            .option("columnNameOfCorruptRecord", corrupt_column)
            .csv(path))
     # Spark will not filter on the corrupt column of an unmaterialised scan,

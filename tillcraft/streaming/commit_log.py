@@ -1,0 +1,84 @@
+"""An append-only table of batches with exactly-once commits.
+
+Each batch is written once to its own attempt folder and then recorded in a
+``_commits`` table. Readers see only recorded attempts, so a crash during a
+write leaves nothing visible, and a batch already recorded is skipped when
+replayed. Nothing is ever deleted or overwritten.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+class CommitLog:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.commits_path = f"{self.root}/_commits"
+
+    def _exists(self, path: str) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.exists(hpath))
+
+    def commits(self) -> DataFrame | None:
+        if not self._exists(self.commits_path):
+            return None
+        return self.spark.read.schema("batch string, path string, committed_at timestamp") \
+            .parquet(self.commits_path)
+
+    def committed_batches(self) -> set[str]:
+        c = self.commits()
+        if c is None:
+            return set()
+        return {r[0] for r in c.select("batch").distinct().collect()}
+
+    def is_committed(self, batch: str) -> bool:
+        c = self.commits()
+        return c is not None and c.filter(F.col("batch") == batch).limit(1).count() > 0
+
+    def append(self, df: DataFrame, batch: str) -> bool:
+        """Write ``df`` as ``batch`` unless already committed. Returns True if written."""
+        if self.is_committed(batch):
+            return False
+        path = f"{self.root}/batch={batch}/attempt-{uuid.uuid4().hex[:12]}"
+        df.write.parquet(path)
+        self._record([(batch, path)])
+        return True
+
+    def append_partitioned(self, df: DataFrame, batch_col: str) -> list[str]:
+        """Write several batches in one job, one folder per value of ``batch_col``.
+
+        Values already committed must be filtered out by the caller.
+        """
+        attempt = f"{self.root}/multi-{uuid.uuid4().hex[:12]}"
+        df.write.partitionBy(batch_col).parquet(attempt)
+        batches = [r[0] for r in df.select(batch_col).distinct().collect()]
+        self._record([(str(b), f"{attempt}/{batch_col}={b}") for b in batches])
+        return [str(b) for b in batches]
+
+    def _record(self, rows: list[tuple[str, str]]) -> None:
+        if not rows:
+            return
+        frame = self.spark.createDataFrame(rows, "batch string, path string") \
+            .withColumn("committed_at", F.current_timestamp())
+        frame.coalesce(1).write.mode("append").parquet(self.commits_path)
+
+    def read(self, schema: StructType) -> DataFrame:
+        """All committed batches (the first commit of each), as one DataFrame."""
+        c = self.commits()
+        if c is None:
+            return self.spark.createDataFrame([], schema)
+        first = (c.groupBy("batch").agg(F.min_by("path", "committed_at").alias("path"))
+                 .orderBy("batch").collect())
+        paths = [r["path"] for r in first]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths) \
+            .select(*schema.fieldNames())
