@@ -48,7 +48,7 @@ def residuals(w: np.ndarray, params: np.ndarray, s: int) -> np.ndarray:
     return e
 
 
-def fit(y: np.ndarray, s: int = 7, max_iter: int = 60) -> dict:
+def fit(y: np.ndarray, s: int = 7, max_iter: int = 150, rel_tol: float = 1e-8) -> dict:
     """Fit the model to ``y`` (regular, gap-free). Returns coefficients,
     sigma2, the number of differenced points and a status."""
     y = np.asarray(y, dtype=float)
@@ -97,7 +97,7 @@ def fit(y: np.ndarray, s: int = 7, max_iter: int = 60) -> dict:
                 p, cost, e = cand, c_cost, c_e[:, 0]
                 lam = max(lam / 10, 1e-12)
                 improved = True
-                if rel < 1e-10 or np.max(np.abs(step)) < 1e-8:
+                if rel < rel_tol or np.max(np.abs(step)) < 1e-8:
                     converged = True
                 break
             lam *= 10
