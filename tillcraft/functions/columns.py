@@ -19,19 +19,29 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The same white space as characters: Java's \s (space, tab, line feed,
+# vertical tab, form feed, carriage return) and the Unicode separators
+# (no-break space, ogham space, en quad to hair space, line and paragraph
+# separators, narrow no-break, medium mathematical and ideographic space).
+_WS_CHARS = (" \t\n\u000b\f\r\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006"
+             "\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
+
+
 def strip_space(c) -> Column:
     """Remove leading and trailing white space, Unicode separators included."""
-    return F.regexp_replace(_col(c), rf"^{_WS}+|{_WS}+$", "")
+    return F.btrim(_col(c), F.lit(_WS_CHARS))
 
 
 def strict_iso_date(c) -> Column:
     """Text to date when, once trimmed, it is an existing date written yyyy-MM-dd.
 
-    Any other spelling (``2025/01/02``, ``02-01-2025``, ``20250102``, junk or an
-    impossible day such as ``2025-02-30``) gives NULL instead of an error.
+    Any other spelling (``2025/01/02``, ``02-01-2025``, ``20250102``, junk, year
+    0000 or an impossible day such as ``2025-02-30``) gives NULL instead of an
+    error.
     """
     t = strip_space(c)
-    return F.when(t.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(t, "yyyy-MM-dd"))
+    well_formed = t.rlike(r"^\d{4}-\d{2}-\d{2}$") & (F.substring(t, 1, 4) != "0000")
+    return F.when(well_formed, t.try_cast("date"))
 
 
 # A number from 0 to 100 followed by %, white space allowed around both parts.
@@ -40,9 +50,8 @@ _PERCENT = r"^(\d+(?:\.\d+)?)" + _WS + "*%$"
 
 def percent_fraction(c) -> Column:
     """``15%`` to 0.1500 as decimal(7,4); NULL unless a number 0..100 and ``%``."""
-    t = strip_space(c)
-    number = F.regexp_extract(t, _PERCENT, 1)
-    value = F.when(t.rlike(_PERCENT), number.try_cast("decimal(12,6)"))
+    number = F.regexp_extract(strip_space(c), _PERCENT, 1)
+    value = F.nullif(number, F.lit("")).try_cast("decimal(12,6)")
     return F.when(value <= 100, (value * F.lit(0.01).cast("decimal(3,2)")).cast(RATE))
 
 

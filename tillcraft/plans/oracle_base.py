@@ -20,7 +20,7 @@ trimmed AS (
 ),
 typed AS (
   SELECT *,
-    CASE WHEN regexp_full_match(d_t, '\d{4}-\d{2}-\d{2}')
+    CASE WHEN regexp_full_match(d_t, '\d{4}-\d{2}-\d{2}') AND substr(d_t, 1, 4) <> '0000'
          THEN CAST(try_strptime(d_t, '%Y-%m-%d') AS DATE) END AS sale_date,
     CASE WHEN regexp_full_match(p_t, '\d+(\.\d+)?[\s\p{Z}]*%')
          THEN TRY_CAST(regexp_extract(p_t, '^(\d+(\.\d+)?)', 1) AS DECIMAL(12,6)) END AS pnum
