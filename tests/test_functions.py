@@ -41,3 +41,16 @@ def test_labels_and_bands(spark):
     assert [r.label for r in rows] == ["Neutral", "Positive", "Negative"]
     assert [r.sat for r in rows] == [0.0, 62.5, None]
     assert [r.clip for r in rows] == [0.0, 0.25, None]
+
+
+def test_lookup_attribute_and_select_features(spark):
+    from tillcraft.operators.relational import lookup_attribute, select_features
+    facts = spark.createDataFrame([(1, 10), (2, 20)], "id long, product_id long")
+    dim = spark.createDataFrame([(10, "Jacket"), (20, "Dress")], "product_id long, category string")
+    out = lookup_attribute(facts, dim, "product_id", "category")
+    assert sorted((r.id, r.category) for r in out.collect()) == [(1, "Jacket"), (2, "Dress")]
+    missing = spark.createDataFrame([(3, 99)], "id long, product_id long")
+    with pytest.raises(Exception):
+        lookup_attribute(missing, dim, "product_id", "category").collect()
+    picked = select_features(out, ["id", "category"], {"category": "cat"})
+    assert picked.columns == ["id", "cat"]

@@ -30,11 +30,13 @@ REJECTION_REASONS = ["null_customer_id", "null_product_id", "bad_date", "bad_qua
 def latest_rows(tx: DataFrame) -> DataFrame:
     """One raw row per transaction_id: the one with the latest loaded_at.
 
-    A single aggregation keyed by transaction_id with map-side partial
-    aggregation, so repeats are collapsed before the shuffle.
+    Repeats are rare (a few percent), so a map-side partial aggregate would
+    barely shrink the shuffle; the rows are hash-partitioned by
+    transaction_id instead (the same single shuffle) and the aggregation
+    then runs wholly in parallel, however few input splits there are.
     """
     others = [c for c in tx.columns if c != "transaction_id"]
-    return (tx.groupBy("transaction_id")
+    return (tx.repartition("transaction_id").groupBy("transaction_id")
               .agg(F.max_by(F.struct(*others), F.col("loaded_at")).alias("_row"))
               .select("transaction_id", *[F.col("_row")[c].alias(c) for c in others]))
 

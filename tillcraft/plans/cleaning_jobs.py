@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from tillcraft.operators import cleaning, sales
 from tillcraft.plans.common import table
@@ -21,10 +22,17 @@ def clean_transactions(spark: SparkSession, root: str) -> DataFrame:
     failed rule) to a fresh run folder and returns the written valid sales.
     """
     tx = table(spark, root, "transactions")
-    valid, quarantine = cleaning.split_valid(cleaning.latest_rows(tx))
-    out = new_run_dir(spark, "clean_transactions")
-    valid.write.parquet(f"{out}/valid_sales")
-    quarantine.write.parquet(f"{out}/quarantine")
+    # Both outputs come from one dedup pass; a lost executor recomputes
+    # only its own partitions.
+    checked = cleaning.with_rejection_reason(cleaning.latest_rows(tx)) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        out = new_run_dir(spark, "clean_transactions")
+        cleaning.to_clean_sale(checked.filter(F.col("reason").isNull())) \
+            .write.parquet(f"{out}/valid_sales")
+        checked.filter(F.col("reason").isNotNull()).write.parquet(f"{out}/quarantine")
+    finally:
+        checked.unpersist()
     return spark.read.parquet(f"{out}/valid_sales")
 
 
