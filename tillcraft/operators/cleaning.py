@@ -27,18 +27,24 @@ REJECTION_REASONS = ["null_customer_id", "null_product_id", "bad_date", "bad_qua
                      "null_amount", "bad_discount"]
 
 
-def latest_rows(tx: DataFrame) -> DataFrame:
+def latest_rows(tx: DataFrame, with_first_seen: bool = False) -> DataFrame:
     """One raw row per transaction_id: the one with the latest loaded_at.
 
-    Repeats are rare (a few percent), so a map-side partial aggregate would
+    ``with_first_seen`` also keeps the earliest loaded_at of the sale as
+    ``first_loaded_at``. Repeats are rare (a few percent), so a map-side
+    partial aggregate would
     barely shrink the shuffle; the rows are hash-partitioned by
     transaction_id instead (the same single shuffle) and the aggregation
     then runs wholly in parallel, however few input splits there are.
     """
     others = [c for c in tx.columns if c != "transaction_id"]
-    return (tx.repartition("transaction_id").groupBy("transaction_id")
-              .agg(F.max_by(F.struct(*others), F.col("loaded_at")).alias("_row"))
-              .select("transaction_id", *[F.col("_row")[c].alias(c) for c in others]))
+    aggs = [F.max_by(F.struct(*others), F.col("loaded_at")).alias("_row")]
+    extra = []
+    if with_first_seen:
+        aggs.append(F.min("loaded_at").alias("first_loaded_at"))
+        extra = ["first_loaded_at"]
+    return (tx.repartition("transaction_id").groupBy("transaction_id").agg(*aggs)
+              .select("transaction_id", *[F.col("_row")[c].alias(c) for c in others], *extra))
 
 
 def rejection_reason(df: DataFrame) -> Column:
@@ -95,12 +101,13 @@ def transaction_rejections(tx: DataFrame) -> DataFrame:
 def dedup_transactions(tx: DataFrame) -> DataFrame:
     """Latest raw version of each sale, unvalidated, with copy and version counts.
 
-    Two aggregations with partial aggregation: first per (transaction_id,
-    loaded_at), which collapses exact copies, then per transaction_id. No
-    group is ever collected into a list, so a hot id stays cheap.
+    Two aggregations, first per (transaction_id, loaded_at), which
+    collapses exact copies, then per transaction_id. Hash-partitioning by
+    transaction_id once serves both, so there is a single shuffle. No group
+    is ever collected into a list, so a hot id stays cheap.
     """
     others = [c for c in RAW_COLUMNS if c not in ("transaction_id", "loaded_at")]
-    per_version = (tx.groupBy("transaction_id", "loaded_at")
+    per_version = (tx.repartition("transaction_id").groupBy("transaction_id", "loaded_at")
                      .agg(F.any_value(F.struct(*others)).alias("_row"),
                           F.count("*").alias("_n")))
     return (per_version.groupBy("transaction_id")

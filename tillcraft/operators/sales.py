@@ -168,13 +168,19 @@ def price_audit(valid: DataFrame, products: DataFrame) -> DataFrame:
             .withColumn("matches", F.col("difference") == 0))
 
 
-def late_arrivals(valid: DataFrame, tx: DataFrame, late_days: int = 2) -> DataFrame:
-    """Per sale date: sales, sales first seen ``late_days`` or more after, worst lag."""
-    from tillcraft.functions import utc_day
-    first = tx.groupBy("transaction_id").agg(F.min("loaded_at").alias("first_loaded_at"))
-    lag = F.datediff(utc_day("first_loaded_at"), F.col("sale_date"))
-    return (valid.select("transaction_id", "sale_date").join(first, "transaction_id")
-            .withColumn("lag_days", lag)
+def late_arrivals(tx: DataFrame, late_days: int = 2) -> DataFrame:
+    """Per sale date of valid sales: sales, sales first seen ``late_days`` or
+    more days after the sale (UTC arrival day), and the worst lag.
+
+    The first arrival is taken in the same aggregation that finds each
+    sale's latest version, so the feed is shuffled once.
+    """
+    from tillcraft.functions import strict_iso_date, utc_day
+    from tillcraft.operators.cleaning import latest_rows, rejection_reason
+    latest = latest_rows(tx, with_first_seen=True)
+    valid = latest.filter(rejection_reason(latest).isNull())
+    lag = F.datediff(utc_day("first_loaded_at"), strict_iso_date("date"))
+    return (valid.select(strict_iso_date("date").alias("sale_date"), lag.alias("lag_days"))
             .groupBy("sale_date")
             .agg(F.count("*").alias("sales"),
                  F.count_if(F.col("lag_days") >= late_days).alias("late_sales"),

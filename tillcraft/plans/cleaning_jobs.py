@@ -48,8 +48,7 @@ def dedup_transactions(spark: SparkSession, root: str) -> DataFrame:
 
 def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
     """Per sale date: sales, late sales (two days or more) and the worst lag."""
-    tx = table(spark, root, "transactions")
-    return sales.late_arrivals(cleaning.clean_transactions(tx), tx)
+    return sales.late_arrivals(table(spark, root, "transactions"))
 
 
 def load_retail_tables(spark: SparkSession, root: str | Sequence[str]) -> DataFrame:
