@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillcraft.operators.baskets import item_labels, purchases
+from tillcraft.functions import item_label
+from tillcraft.operators.baskets import purchases
 from tillcraft.operators.cleaning import clean_transactions
 from tillcraft.operators.sales import sales_master
 from tillcraft.sources import read_table
@@ -27,9 +28,7 @@ def joined_sales(spark: SparkSession, root: str) -> DataFrame:
 
 def labelled_joined_sales(spark: SparkSession, root: str) -> DataFrame:
     """Joined sales with the item label of their product."""
-    m = joined_sales(spark, root)
-    labels = item_labels(table(spark, root, "products"))
-    return m.join(labels, "product_id")
+    return joined_sales(spark, root).withColumn("item", item_label("category", "style_tag"))
 
 
 def purchases_of(spark: SparkSession, root: str) -> DataFrame:
