@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcraft.functions import hashed_uniform, weekday_monday0
+from tillcraft.session import ensure_checkpoint
 
 
 def uniform_int(seed: int, salt: str, key, lo: int, hi: int) -> Column:
@@ -107,6 +108,7 @@ def dense_ids(df: DataFrame, order_by: Sequence[Column], name: str = "dense_id")
     ranged = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
+    ensure_checkpoint(df.sparkSession)
     local = local.checkpoint(eager=True)
     sizes = local.groupBy("_part").agg(F.count("*").alias("_n"))
     offsets = sizes.withColumn(

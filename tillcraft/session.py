@@ -77,6 +77,7 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 
 def ensure_checkpoint(spark: SparkSession) -> None:
-    """Point the SparkContext at the checkpoint folder named in the conf."""
+    """Make ``DataFrame.checkpoint`` usable: if the SparkContext has no
+    checkpoint folder yet, use one under the shared output base."""
     if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(output_base(spark) + "/rdd-checkpoints")
+        spark.sparkContext.setCheckpointDir(output_base(spark) + "/tillcraft-checkpoints")

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tillcraft.session import ensure_checkpoint
+
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 # What an unquoted empty field reads as before it is taken as NULL; it
@@ -75,6 +77,7 @@ def ingest_csv(spark: SparkSession, path: str, schema: StructType,
            .csv(path))
     # Spark will not filter on the corrupt column of an unmaterialised scan,
     # so the split is taken from a checkpointed copy.
+    ensure_checkpoint(spark)
     raw = raw.checkpoint(eager=True)
     rows = raw.filter(F.col(corrupt_column).isNull()).drop(corrupt_column)
     bad = (raw.filter(F.col(corrupt_column).isNotNull())
