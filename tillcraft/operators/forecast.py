@@ -69,6 +69,17 @@ def _keyed(filled: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]
     return filled.withColumn(_SERIES, F.lit(0)), [_SERIES]
 
 
+def _spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Hash-partition series by key into the session's shuffle partitions.
+
+    The series are small in bytes but each fit is CPU-heavy, so letting
+    adaptive execution merge them by size would run the fits one after
+    another in a single task; an explicit partition count is kept as is.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return df.repartition(n, *keys)
+
+
 def _key_schema(df: DataFrame, keys: Sequence[str]) -> str:
     return ", ".join(f"`{k}` {df.schema[k].dataType.simpleString()}" for k in keys)
 
@@ -90,7 +101,8 @@ def sarima_fit(filled: DataFrame, keys: Sequence[str] = (), season: int = 7) ->
                    n_days=len(pdf), n_used=coef["n_used"], status=coef["status"])
         return pd.DataFrame([row])
 
-    out = data.groupBy(*gkeys).applyInPandas(fit_group, schema)
+    spread = _spread(data, gkeys) if keys else data
+    out = spread.groupBy(*gkeys).applyInPandas(fit_group, schema)
     return out.drop(_SERIES) if not keys else out
 
 
@@ -127,6 +139,8 @@ def sarima_forecast(filled: DataFrame, coefficients: DataFrame, keys: Sequence[s
             out.insert(0, k, series[k].iloc[0])
         return out[gkeys + ["forecast_date", "raw_mean", "raw_lower", "raw_upper"]]
 
+    if keys:
+        data, coefs = _spread(data, gkeys), _spread(coefs, gkeys)
     raw = (data.groupBy(*gkeys).cogroup(coefs.groupBy(*gkeys))
            .applyInPandas(forecast_group, schema))
     nan_to_null = lambda c: F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)
