@@ -3,7 +3,6 @@
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from tillcraft.operators import forecast as fc
 from tillcraft.operators import reviews as rv

@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcraft.functions import month_key, weekday_monday0
+from tillcraft.functions import month_key, strict_iso_date, utc_day, weekday_monday0
+from tillcraft.operators.cleaning import latest_rows, rejection_reason
 from tillcraft.schemas import TOTAL_MONEY
 
 DEFAULT_CATEGORIES = ["Jacket", "Jeans", "Dress", "Sneakers", "Shirt", "Knitwear",
@@ -175,8 +176,6 @@ def late_arrivals(tx: DataFrame, late_days: int = 2) -> DataFrame:
     The first arrival is taken in the same aggregation that finds each
     sale's latest version, so the feed is shuffled once.
     """
-    from tillcraft.functions import strict_iso_date, utc_day
-    from tillcraft.operators.cleaning import latest_rows, rejection_reason
     latest = latest_rows(tx, with_first_seen=True)
     valid = latest.filter(rejection_reason(latest).isNull())
     lag = F.datediff(utc_day("first_loaded_at"), strict_iso_date("date"))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillcraft.operators import baskets
 from tillcraft.plans.common import labelled_joined_sales, purchases_of, table
