@@ -40,7 +40,8 @@ def connected_components(links: DataFrame) -> DataFrame:
              .where("a != b").distinct())
     seen = None
     while True:
-        edges = written(towards_smallest(towards_smallest(edges, True), False), "links")
+        for larger in (True, False):
+            edges = written(towards_smallest(edges, larger), "links")
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == seen:
             break

@@ -3,12 +3,14 @@
 Jaccard distance is a metric, which the join uses at three levels:
 
 1. Single shingles are the first pivots. Two sets at similarity ``s`` or more
-   differ in so few shingles that both hold one of the first
-   ``n - ceil(s * n) + 1`` of the other's in any common order. Every document
-   is sent to the regions of its own first ones, rarest first, so that passages
-   that many documents share make no regions.
-2. Regions that overlap merge. Each has one document as its pivot; whatever lies
-   within the linking distance of it is linked at once.
+   differ in so few shingles that the first one they share, in any common order,
+   is among the first ``n - ceil(s * n) + 1`` of either, and still earlier in the
+   smaller set. Every document goes to the regions of its own first ones, rarest
+   first, so that passages that many documents share make no regions. In a
+   region, sizes in order, a document only meets smaller ones that hold the
+   pivot early enough and are not too small.
+2. Regions with a document in common merge. Each has one document as its pivot;
+   whatever lies within the linking distance of it is linked at once.
 3. Only documents outside that ball are still compared, with those whose
    distance from the pivot differs by no more than the linking distance (the
    triangle inequality). Large regions are cut into blocks for this.
@@ -16,7 +18,6 @@ Jaccard distance is a metric, which the join uses at three levels:
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +26,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import Window
 
 from tillcraft.llm.common import documents, map_documents, small_or_plain
 from tillcraft.llm.components import connected_components, written
@@ -86,9 +88,9 @@ def shingle_frequencies(docs: DataFrame, words: int) -> np.ndarray:
     return np.frombuffer(b"".join(bytes(r.counts) for r in sorted(parts, key=lambda r: r.part)), np.uint8)
 
 
-def first_shingles(shingles: np.ndarray, frequencies: np.ndarray, similarity: float) -> np.ndarray:
+def first_shingles(shingles: np.ndarray, frequencies: np.ndarray, percent: int) -> np.ndarray:
     """The rarest shingles, one of which any set as similar must share."""
-    count = len(shingles) - math.ceil(similarity * len(shingles) - 1e-9) + 1
+    count = len(shingles) + (-percent * len(shingles)) // 100 + 1
     rank = frequencies[shingles & np.uint64(len(frequencies) - 1)]
     order = np.argsort((rank.astype(np.uint64) << np.uint64(56)) | (shingles >> np.uint64(8)), kind="stable")
     return shingles[order[:count]]
@@ -157,7 +159,7 @@ def join_similar(docs: DataFrame, percent: int = 75, words: int = 5, block: int
             sets = [shingle_set(t, words) for t in texts]
             return {"doc_id": ids, "n_shingles": [len(s) for s in sets],
                     "same": [xxhash.xxh3_128_digest(s.tobytes()) for s in sets],
-                    "first": [first_shingles(s, frequencies, percent / 100).view(np.int64) if len(s) else None
+                    "first": [first_shingles(s, frequencies, percent).view(np.int64) if len(s) else None
                               for s in sets]}
         return work
 
@@ -167,11 +169,13 @@ def join_similar(docs: DataFrame, percent: int = 75, words: int = 5, block: int
     # Equal sets are one node from here on, the smallest id.
     nodes = sets.where("n_shingles > 0").groupBy("same").agg(F.min("doc_id").alias("id"))
     firsts = sets.join(small_or_plain(nodes.select("id")), sets.doc_id == F.col("id"), "left_semi")
-    entries = firsts.select("doc_id", F.explode("first").alias("pivot"))
-    met = (entries.groupBy("pivot").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last"))
-           .where("b != last").select("pivot", "b"))
-    edges = written(entries.join(met, "pivot").where("doc_id != b").select(F.col("doc_id").alias("a"), "b")
-                    .distinct(), "regions")
+    early = F.col("n_shingles") - F.ceil(2 * percent * F.col("n_shingles") / (100 + percent)) + 1
+    entries = firsts.select("doc_id", "n_shingles", early.alias("early"), F.posexplode("first").alias("at", "pivot"))
+    smaller = Window.partitionBy("pivot").orderBy("n_shingles", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    holder = F.last(F.when(F.col("at") < F.col("early"), F.struct("n_shingles", "doc_id")), ignorenulls=True).over(smaller)
+    edges = written(entries.withColumn("met", holder)
+                    .where(100 * F.col("met.n_shingles") >= percent * F.col("n_shingles"))
+                    .select(F.col("doc_id").alias("a"), F.col("met.doc_id").alias("b")).distinct(), "regions")
     regions = written(connected_components(edges).withColumnRenamed("component", "region"), "regions")
 
     def make_sets():
@@ -196,7 +200,7 @@ def join_similar(docs: DataFrame, percent: int = 75, words: int = 5, block: int
     found = (tasks.select("region", "q", "t", "id", "shingles", "near", "distance", "query")
              .groupBy("region", "q", "t").applyInPandas(block_links(percent), "a long, b long"))
     links = placed.where("near and id != region").select(F.col("id").alias("a"), F.col("region").alias("b"))
-    joined = connected_components(links.unionByName(found))
+    joined = connected_components(written(links.unionByName(found), "links"))
     classes = nodes.join(joined, "id", "left").select("same", F.coalesce("component", "id").alias("component_id"))
     return (sets.select("doc_id", "n_shingles", "same").join(classes, "same", "left")
             .select("doc_id", "n_shingles",
