@@ -32,7 +32,7 @@ from tillcraft.llm.common import documents, map_documents, small_or_plain
 from tillcraft.llm.components import connected_components, written
 
 STEP = np.uint64(0x9E3779B97F4A7C15)
-SKETCH_BITS = 21
+SKETCH_BITS = 22
 SKETCH_PARTS = 64
 
 
@@ -58,7 +58,7 @@ def shingle_frequencies(docs: DataFrame, words: int) -> np.ndarray:
     """Roughly how many documents hold a shingle, by the low bits of its hash.
 
     Counts cover all documents; they only decide an order, so shingles that
-    share a counter do no harm. Two megabytes whatever the corpus.
+    share a counter do no harm. Four megabytes whatever the corpus.
     """
     size = 1 << SKETCH_BITS
 
@@ -121,22 +121,26 @@ def block_links(percent: int):
         rows = rows.sort_values(["id", "query"]).reset_index(drop=True)
         sets = [np.frombuffer(s, np.uint64) for s in rows["shingles"]]
         sizes = np.array([len(s) for s in sets])
-        starts = np.cumsum(np.r_[0, sizes[:-1]])
-        _, codes = np.unique(np.concatenate(sets), return_inverse=True)
+        _, codes, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        owner = np.repeat(np.arange(len(rows)), sizes)
+        shared = held[codes] > 1
+        codes, owner = codes[shared], owner[shared]
+        own_start = np.searchsorted(owner, np.arange(len(rows) + 1))
+        holders = owner[np.argsort(codes, kind="stable")]
+        held = np.where(held > 1, held, 0)
+        start = np.cumsum(held) - held
         distance = rows["distance"].to_numpy()
-        label = np.where(rows["near"], -1, np.arange(len(rows)))
-        label[label < 0] = np.flatnonzero(label < 0)[0] if (label < 0).any() else 0
-        own = np.zeros(codes.max() + 1, bool)
+        near = rows["near"].to_numpy(bool)
+        label = np.where(near, near.argmax(), np.arange(len(rows)))
         for i in np.flatnonzero(rows["query"]):
-            if (label == label[0]).all():
-                break
-            mine = codes[starts[i]:starts[i] + sizes[i]]
-            own[mine] = True
-            common = np.add.reduceat(own[codes], starts).astype(np.int64)
-            own[mine] = False
+            mine = codes[own_start[i]:own_start[i + 1]]
+            many = held[mine]
+            at = np.repeat(start[mine] - np.cumsum(many) + many, many) + np.arange(many.sum())
+            common = np.bincount(holders[at], minlength=len(rows))
             window = np.abs(distance - distance[i]) <= 1 - percent / 100 + 1e-9
             found = np.unique(label[linked(common, sizes[i], sizes, percent) & window])
-            label[np.isin(label, found)] = found[0]
+            if len(found) > 1:
+                label[np.isin(label, found)] = found[0]
         ids = rows["id"].to_numpy()
         return pd.DataFrame({"a": ids, "b": ids[label]}).query("a != b").drop_duplicates()
     return run
@@ -188,9 +192,11 @@ def join_similar(docs: DataFrame, percent: int = 75, words: int = 5, block: int
     placed = written(members.join(pivots, "region").select("id", "region", "shingles", "pivot_shingles")
                      .mapInPandas(ball_links(percent), "id long, region long, shingles binary, near boolean, distance double"),
                      "placed")
+    # Two documents have been compared as soon as one is the pivot.
     blocks = placed.groupBy("region").agg(
+        F.count("*").alias("documents"),
         F.ceil(F.count("*") / block).cast("int").alias("targets"),
-        F.ceil(F.count_if(~F.col("near")) / block).cast("int").alias("queries")).where("queries > 0")
+        F.ceil(F.count_if(~F.col("near")) / block).cast("int").alias("queries")).where("queries > 0 and documents > 2").drop("documents")
     parts = placed.join(blocks, "region")
     spread = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     own = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
