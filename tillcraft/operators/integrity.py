@@ -60,11 +60,14 @@ def reference_report(tx: DataFrame, reviews: DataFrame, shoppers: DataFrame,
     flagged = checks[0]
     for c in checks[1:]:
         flagged = flagged.unionByName(c)
+    listed = flagged.sparkSession.createDataFrame([(r,) for r in REFERENCES], "reference string")
     report = (flagged.groupBy("reference")
               .agg(F.count("*").alias("rows"),
                    F.count_if(F.col("status") == "null").alias("null_refs"),
                    F.count_if(F.col("status") == "missing").alias("missing"),
                    F.count_if(F.col("status") == "matched").alias("matched")))
+    # A reference from an empty table has a row too.
+    report = listed.join(report, "reference", "left").fillna(0)
     if required:
         bad = (report.filter(F.col("reference").isin(list(required)) & (F.col("missing") > 0))
                .select("reference").limit(len(required)).collect())

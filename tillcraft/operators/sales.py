@@ -94,16 +94,16 @@ def age_histogram(shoppers: DataFrame, by: str = "persona", bins: int = 20) -> D
     lo = F.when(stats["lo"] == stats["hi"], stats["lo"] - 0.5).otherwise(stats["lo"])
     hi = F.when(stats["lo"] == stats["hi"], stats["hi"] + 0.5).otherwise(stats["hi"])
     binned = (people.withColumn("_lo", lo).withColumn("_hi", hi)
-              .withColumn("_w", (F.col("_hi") - F.col("_lo")) / bins)
-              .withColumn("bin", F.least(F.floor((F.col("age") - F.col("_lo")) / F.col("_w")) + 1,
+              .withColumn("bin", F.least(F.floor((F.col("age") - F.col("_lo")) * bins / (F.col("_hi") - F.col("_lo"))) + 1,
                                          F.lit(bins)).cast("int")))
+    # Multiplying before dividing keeps whole-number edges exact.
+    edge = lambda n: F.col("_lo") + n * (F.col("_hi") - F.col("_lo")) / bins
     return (binned.groupBy(by, "bin")
             .agg(F.count("*").alias("shoppers"),
-                 F.first("_lo").alias("_lo"), F.first("_w").alias("_w"), F.first("_hi").alias("_hi"))
+                 F.first("_lo").alias("_lo"), F.first("_hi").alias("_hi"))
             .select(by, "bin",
-                    (F.col("_lo") + (F.col("bin") - 1) * F.col("_w")).alias("bin_low"),
-                    F.when(F.col("bin") == bins, F.col("_hi"))
-                     .otherwise(F.col("_lo") + F.col("bin") * F.col("_w")).alias("bin_high"),
+                    edge(F.col("bin") - 1).alias("bin_low"),
+                    edge(F.col("bin")).alias("bin_high"),
                     "shoppers"))
 
 

@@ -10,6 +10,7 @@ scale: synthetic test data, reproducible samples, and what-if variants.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -128,7 +129,8 @@ def sample_exact(df: DataFrame, key: str, seed: int, fraction: float = 0.35,
     seed and keys.
     """
     n = df.select(F.count("*")).scalar()
-    target = F.floor(n * F.lit(fraction) + F.lit(0.5))
+    # Decimal, as a double puts some exact halves just below one.
+    target = F.floor(n * F.lit(Decimal(str(fraction))) + F.lit(Decimal("0.5")))
     ranked = dense_ids(df.withColumn("_u", hashed_uniform(seed, salt, key)),
                        [F.col("_u"), F.col(key)], name="_rank")
     return ranked.filter(F.col("_rank") <= target).drop("_u", "_rank")

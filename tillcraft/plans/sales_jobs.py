@@ -169,12 +169,12 @@ range_ AS (
   FROM people
 ),
 binned AS (
-  SELECT persona, lo, hi, (hi - lo) / 20 AS w,
-         CAST(least(floor((age - lo) / ((hi - lo) / 20)) + 1, 20) AS INTEGER) AS bin
+  SELECT persona, lo, hi,
+         CAST(least(floor((age - lo) * 20 / (hi - lo)) + 1, 20) AS INTEGER) AS bin
   FROM people, range_
 )
-SELECT persona, bin, any_value(lo) + (bin - 1) * any_value(w) AS bin_low,
-       CASE WHEN bin = 20 THEN any_value(hi) ELSE any_value(lo) + bin * any_value(w) END AS bin_high,
+SELECT persona, bin, any_value(lo) + (bin - 1) * (any_value(hi) - any_value(lo)) / 20 AS bin_low,
+       any_value(lo) + bin * (any_value(hi) - any_value(lo)) / 20 AS bin_high,
        count(*) AS shoppers
 FROM binned GROUP BY persona, bin
 """

@@ -64,7 +64,8 @@ def ingest_csv(spark: SparkSession, path: str, schema: StructType,
     Returns ``(rows, quarantine)``. ``rows`` has exactly ``schema``;
     ``quarantine`` has ``line`` (the raw text) and ``reason``. A line is
     malformed when its field count differs or a value does not parse as its
-    declared type. Types are never inferred.
+    declared type. Types are never inferred. A row ends with its line, so an
+    unclosed quote spoils no other row and large files are read in parts.
     """
     with_corrupt = StructType(list(schema.fields) + [StructField(corrupt_column, StringType())])
     raw = (spark.read.schema(with_corrupt).options(**_CSV_OPTIONS)
@@ -73,6 +74,7 @@ def ingest_csv(spark: SparkSession, path: str, schema: StructType,
            .option("mode", "PERMISSIVE")
            .option("enforceSchema", "true")
            .option("recursiveFileLookup", "true")
+           .option("multiLine", "false")
            .option("columnNameOfCorruptRecord", corrupt_column)
            .csv(path))
     # Spark will not filter on the corrupt column of an unmaterialised scan,

@@ -3,8 +3,9 @@
 The target is an append-only log of daily batches (each reduced to the
 latest row per transaction_id of that day) plus a merge step that keeps,
 per transaction_id, the row with the latest loaded_at and validates it.
-A replayed day is already committed and is skipped; a stop after any day
-resumes after the last committed day; order inside a batch is irrelevant
+A replayed day is already committed and is skipped; a day to which sales were
+added since is merged again; a stop after any day resumes after the last
+committed day; order inside a batch is irrelevant
 because the merge is "latest loaded_at wins".
 """
 
@@ -19,12 +20,15 @@ from tillcraft.schemas import TRANSACTIONS
 from tillcraft.streaming.commit_log import CommitLog
 
 
-def pending_days(tx: DataFrame, log: CommitLog) -> list[str]:
-    """Arrival days (UTC) in the feed not yet merged, in day order."""
+def pending_days(tx: DataFrame, log: CommitLog) -> dict[str, str]:
+    """Arrival days (UTC) in the feed not yet merged as they are now, in day
+    order, each with the name of its batch: the day, its rows and latest arrival."""
     done = log.committed_batches()
-    days = [str(r[0]) for r in tx.select(utc_day("loaded_at").alias("d")).distinct()
-            .orderBy("d").collect()]
-    return [d for d in days if d not in done]
+    days = (tx.groupBy(utc_day("loaded_at").alias("d"))
+            .agg(F.count("*").alias("n"), F.unix_micros(F.max("loaded_at")).alias("last"))
+            .orderBy("d").collect())
+    named = {str(r.d): f"{r.d}_{r.n}_{r.last}" for r in days}
+    return {day: name for day, name in named.items() if name not in done}
 
 
 def merge_batches(spark: SparkSession, tx: DataFrame, target_dir: str,
@@ -41,10 +45,12 @@ def merge_batches(spark: SparkSession, tx: DataFrame, target_dir: str,
     for i in range(0, len(todo), days_per_commit):
         if stop_after_commits is not None and commits >= stop_after_commits:
             break
-        group = todo[i:i + days_per_commit]
+        group = list(todo)[i:i + days_per_commit]
+        names = F.create_map(*[F.lit(x) for day in group for x in (day, todo[day])])
         batch = (tx.withColumn("arrival_day", utc_day("loaded_at").cast("string"))
                  .filter(F.col("arrival_day").isin(group)))
-        per_day = (batch.groupBy("arrival_day", "transaction_id")
+        per_day = (batch.withColumn("arrival_day", names[F.col("arrival_day")])
+                   .groupBy("arrival_day", "transaction_id")
                    .agg(F.max_by(F.struct(*[c for c in TRANSACTIONS.fieldNames()
                                             if c != "transaction_id"]), "loaded_at").alias("_r"))
                    .select("arrival_day", "transaction_id", "_r.*"))
