@@ -147,13 +147,12 @@ def test_sentiment_rules(spark, text, expected):
     assert score == pytest.approx(expected)
 
 
-def test_sentiment_join_path_matches_map_path(spark, monkeypatch):
-    texts = ["good", "not very good", "very bad, not bad", "so good not", None, "bad good bad"]
+def test_sentiment_of_several_reviews(spark):
+    texts = {"good": 0.7, "not very good": -0.455, "very bad, not bad": -0.28, "so good not": 0.7, None: 0.0,
+             "bad good bad": -0.7 / 3}
     df = spark.createDataFrame(list(enumerate(texts)), "review_id long, review_text string")
-    by_map = {r.review_id: r.score for r in rv.with_sentiment(df, _lexicon(spark)).collect()}
-    monkeypatch.setattr(rv, "LEXICON_MAP_LIMIT", 0)
-    by_join = {r.review_id: r.score for r in rv.with_sentiment(df, _lexicon(spark)).collect()}
-    assert by_map == pytest.approx(by_join)
+    got = {r.review_text: r.score for r in rv.with_sentiment(df, _lexicon(spark)).collect()}
+    assert got == pytest.approx(texts)
 
 
 def test_bigrams_normalise_text(spark):

@@ -44,8 +44,14 @@ def bought_together_report(spark: SparkSession, root: str) -> DataFrame:
 
 def recommend_for_items(spark: SparkSession, root: str,
                         targets: Sequence[str] | None = None, top_n: int = 3) -> DataFrame:
-    """Top partners of chosen labels (default: all), from known shoppers' baskets."""
-    pairs = baskets.pair_counts(labelled_joined_sales(spark, root))
+    """Top partners of chosen labels (default: all), from known shoppers' baskets.
+
+    Sales become one basket per customer before shoppers are joined, so that
+    an account with very many sales is one row there.
+    """
+    known = baskets.customer_baskets(purchases_of(spark, root)).join(
+        table(spark, root, "shoppers").select("customer_id"), "customer_id", "left_semi")
+    pairs = baskets.pair_counts_from_baskets(known)
     return baskets.recommend(pairs, targets, top_n, target_col="target")
 
 
