@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import data_dir
 from tillcraft.operators import cleaning
+from tillcraft.plans import sales_jobs
 from tillcraft.schemas import REVIEWS, TRANSACTIONS
 from tillcraft.sources import MissingTablesError, find_tables, ingest_csv, read_csv_table, read_table, write_csv_table
 from tillcraft.streaming import merge
@@ -28,6 +29,14 @@ def test_csv_round_trip_keeps_every_value(spark):
     assert reviews.filter(F.col("review_text").isNull()).count() > 0
 
 
+def test_jobs_give_the_same_rows_from_csv_tables(spark):
+    root, out = data_dir("odd"), _fresh()
+    for name in ("shoppers", "products", "transactions"):
+        write_csv_table(read_table(spark, root, name), f"{out}/{name}.csv")
+    rows = sales_jobs.revenue_by_category(spark, out).collect()
+    assert rows and rows == sales_jobs.revenue_by_category(spark, root).collect()
+
+
 def test_overwrite_replaces_earlier_export(spark):
     out = _fresh() + "/t"
     write_csv_table(spark.createDataFrame([(1, "a")], "x long, y string"), out)

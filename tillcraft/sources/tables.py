@@ -1,4 +1,4 @@
-"""Parquet table access with declared schemas and ordered root search."""
+"""Table access with declared schemas and ordered root search."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcraft.schemas import TABLE_SCHEMAS
+from tillcraft.sources.csv import read_csv_table
 
 
 class MissingTablesError(FileNotFoundError):
@@ -25,8 +26,15 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one table under ``root`` with its declared schema (no inference)."""
+    """Read one table under ``root`` with its declared schema (no inference).
+
+    A retail table may also be headed CSV, a file or folder ``name.csv``; it
+    is taken where ``root`` has no Parquet table of that name.
+    """
     schema = TABLE_SCHEMAS.get(name)
+    as_csv = f"{root.rstrip('/')}/{name}.csv"
+    if schema is not None and not _exists(spark, table_path(root, name)) and _exists(spark, as_csv):
+        return read_csv_table(spark, as_csv, schema)
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(table_path(root, name))
 
