@@ -42,6 +42,9 @@ CASES = [
     (B.item_pair_counts, B.ITEM_PAIR_COUNTS_SQL),
     (B.bought_together_report, B.BOUGHT_TOGETHER_REPORT_SQL),
     (B.recommend_for_items, B.RECOMMEND_FOR_ITEMS_SQL),
+    (B.recommend_for_customers, B.RECOMMEND_FOR_CUSTOMERS_SQL),
+    (B.recommendation_backtest, B.RECOMMENDATION_BACKTEST_SQL),
+    (C.revenue_revisions, C.REVENUE_REVISIONS_SQL),
 ]
 
 
@@ -60,6 +63,8 @@ MORE = [
     (G.name_clusters, G.NAME_CLUSTERS_SQL),
     (G.profile_summary, G.PROFILE_SUMMARY_SQL),
     (R.reviews_with_products, R.REVIEWS_WITH_PRODUCTS_SQL),
+    (R.lookup_reviewed_category, R.LOOKUP_REVIEWED_CATEGORY_SQL),
+    (R.product_scorecard, R.PRODUCT_SCORECARD_SQL),
     (R.review_bigrams, R.REVIEW_BIGRAMS_SQL),
     (R.sentiment_score, R.SENTIMENT_SCORE_SQL),
     (R.score_reviews, R.SCORE_REVIEWS_SQL),

@@ -9,11 +9,11 @@ partitioning or reruns.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcraft.functions import percent_fraction, strict_iso_date
-from tillcraft.schemas import LINE_MONEY
+from tillcraft.schemas import LINE_MONEY, TOTAL_MONEY
 
 RAW_COLUMNS = ["transaction_id", "customer_id", "product_id", "date", "time", "quantity",
                "total_amount_paid", "discount_applied", "loaded_at"]
@@ -130,3 +130,49 @@ def load_counts(tx: DataFrame) -> DataFrame:
                          F.col("kept").alias("rows_kept"),
                          (rows_read - F.col("ids")).alias("rows_superseded"),
                          F.col("quarantined").alias("rows_quarantined"))
+
+
+def revenue_revisions(tx: DataFrame) -> DataFrame:
+    """Monthly revenue as each month-end report knew it, with what changed since the last.
+
+    A sale changes only in reports of months in which a version of it arrived.
+    Those changes are summed per report and month of sale; a running total over
+    the few sums of a month of sale gives its revenue, which then stands until
+    the next report that changes it.
+    """
+    month = lambda c: F.date_format(c, "yyyy-MM")
+    rows = tx.filter("loaded_at is not null").withColumn("report_month", month("loaded_at"))
+    others = [c for c in RAW_COLUMNS if c != "transaction_id"]
+    known = (rows.repartition("transaction_id").groupBy("transaction_id", "report_month")
+             .agg(F.max_by(F.struct(*others), "loaded_at").alias("_row"))
+             .select("transaction_id", "report_month", "_row.*"))
+    valid = rejection_reason(known).isNull()
+    state = known.select("transaction_id", "report_month", F.when(valid, F.struct(
+        month(strict_iso_date("date")).alias("month"),
+        (F.col("quantity") * F.col("total_amount_paid")).cast(TOTAL_MONEY).alias("revenue"))).alias("now"))
+    before = F.lag("now").over(Window.partitionBy("transaction_id").orderBy("report_month"))
+    none = F.lit(0).cast(TOTAL_MONEY)
+    part = lambda sale, sign, new: F.struct(
+        sale["month"].alias("month"), F.lit(sign).alias("sales"), (sale["revenue"] * sign).alias("revenue"),
+        F.when(new, sale["revenue"]).otherwise(none).alias("from_new"))
+    now, was = F.col("now"), F.col("was")
+    changes = (state.withColumn("was", before)
+               .select("report_month", F.inline(F.array(part(now, 1, was.isNull()), part(was, -1, F.lit(False)))))
+               .filter("month is not null").groupBy("report_month", "month")
+               .agg(*[F.sum(c).alias(c) for c in ("sales", "revenue", "from_new")]))
+    reports = rows.select("report_month").distinct().withColumn(
+        "nth", F.row_number().over(Window.orderBy("report_month")))
+    of_month = Window.partitionBy("month").orderBy("nth")
+    last = reports.select(F.max("nth")).scalar()
+    standing = (changes.join(reports, "report_month")
+                .select("month", "nth", "from_new", F.col("revenue").alias("change"),
+                        F.sum("sales").over(of_month).alias("sales"), F.sum("revenue").over(of_month).alias("revenue"),
+                        (F.coalesce(F.lead("nth").over(of_month), last + 1) - 1).alias("until"))
+                .filter("sales > 0")
+                .withColumn("at", F.explode(F.sequence("nth", "until"))))
+    fresh = F.col("at") == F.col("nth")
+    money = lambda c: F.when(fresh, c).otherwise(none).cast(TOTAL_MONEY)
+    return (standing.join(reports.select(F.col("nth").alias("at"), "report_month"), "at")
+            .select("report_month", "month", "sales", F.col("revenue").cast(TOTAL_MONEY).alias("revenue"),
+                    money(F.col("from_new")).alias("from_new"),
+                    money(F.col("change") - F.col("from_new")).alias("from_restated")))

@@ -63,6 +63,37 @@ def forecast_summary(fc: DataFrame, keys: Sequence[str] = (), value: str = "mean
                  F.min(v).alias("worst_value")))
 
 
+def series_until(filled: DataFrame, back: Sequence[int], least_days: int = 60) -> DataFrame:
+    """The series as it stood ``back`` days before its last day, once per entry.
+
+    Adds ``cutoff``; one that leaves fewer than ``least_days`` days is left out.
+    """
+    ends = filled.select(F.struct(F.min("day").alias("lo"), F.max("day").alias("hi"))).scalar()
+    cutoffs = F.array(*[F.date_sub(ends["hi"], n) for n in back])
+    return (filled.withColumn("cutoff", F.explode(cutoffs))
+            .filter((F.col("day") <= F.col("cutoff")) & (F.datediff("cutoff", ends["lo"]) + 1 >= least_days)))
+
+
+def against_actual(forecast: DataFrame, filled: DataFrame) -> DataFrame:
+    """Forecasts per ``cutoff`` beside what really sold (``actual``) and the latest
+    known revenue of the same weekday (``naive``)."""
+    weeks = F.ceil(F.datediff("forecast_date", "cutoff") / 7) * 7
+    actual = filled.select(F.col("day").alias("forecast_date"), F.col("revenue").alias("actual"))
+    naive = filled.select(F.col("day").alias("_same"), F.col("revenue").alias("naive"))
+    return (forecast.withColumn("_same", F.date_sub("forecast_date", weeks.cast("int")))
+            .join(actual, "forecast_date").join(naive, "_same")
+            .select("cutoff", "forecast_date", "actual", "naive", "mean", "lower", "upper"))
+
+
+def forecast_errors(compared: DataFrame) -> DataFrame:
+    """Per cutoff: mean absolute errors of the forecast and of ``naive``, and the
+    share of days inside the interval."""
+    off = lambda c: F.avg(F.abs(F.col(c).cast("double") - F.col("actual").cast("double")))
+    inside = F.col("actual").cast("double").between(F.col("lower"), F.col("upper")).cast("double")
+    return compared.groupBy("cutoff").agg(off("mean").alias("mean_error"), off("naive").alias("naive_error"),
+                                          F.avg(inside).alias("inside_share"))
+
+
 def _keyed(filled: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
     if keys:
         return filled, list(keys)

@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillcraft.operators import baskets
 from tillcraft.plans.common import labelled_joined_sales, purchases_of, table
 from tillcraft.plans.oracle_base import with_joined, with_valid
+from tillcraft.session import new_run_dir
 
 
 def item_labels(spark: SparkSession, root: str) -> DataFrame:
@@ -55,6 +57,44 @@ def recommend_for_items(spark: SparkSession, root: str,
     return baskets.recommend(pairs, targets, top_n, target_col="target")
 
 
+def recommend_for_customers(spark: SparkSession, root: str, top_n: int = 3) -> DataFrame:
+    """For every known shopper, the labels they never bought that go best with their basket."""
+    known = baskets.customer_baskets(purchases_of(spark, root)).join(
+        table(spark, root, "shoppers").select("customer_id"), "customer_id", "left_semi")
+    owned = known.select("customer_id", F.explode("items").alias("item"))
+    return baskets.recommend_for_customers(owned, baskets.pair_counts_from_baskets(known), top_n)
+
+
+def recommendation_backtest(spark: SparkSession, root: str, days: int = 60, top_n: int = 3) -> DataFrame:
+    """How often customers bought in the last ``days`` days what earlier sales had suggested.
+
+    Compares recommendations from pairs with the most popular labels, per rank.
+    Only the first purchase of a label by a customer matters: it lies either in
+    the basket at the cutoff or among what was newly bought after it. These
+    first purchases are written once, as every step starts from them.
+    """
+    bought = (purchases_of(spark, root).groupBy("customer_id", "item")
+              .agg(F.min("sale_date").alias("first_day"), F.max("sale_date").alias("last_day"))
+              .join(table(spark, root, "shoppers").select("customer_id"), "customer_id", "left_semi"))
+    path = new_run_dir(spark, "recommendation_backtest")
+    bought.write.parquet(path)
+    bought = spark.read.schema(bought.schema).parquet(path)
+    cutoff = F.date_sub(bought.select(F.max("last_day")).scalar(), days)
+    labelled = bought.filter("item is not null")
+    before = labelled.filter(F.col("first_day") <= cutoff).select("customer_id", "item")
+    after = labelled.filter(F.col("first_day") > cutoff).select("customer_id", "item", F.lit(1).alias("hit"))
+    tested = after.select("customer_id").distinct()
+    pairs = baskets.pair_counts(before)
+    tested_baskets = before.join(tested, "customer_id", "left_semi")
+    offers = (baskets.recommend_for_customers(tested_baskets, pairs, top_n).drop("score")
+              .withColumn("method", F.lit("pairs"))
+              .unionByName(baskets.most_popular_missing(before, tested, top_n)
+                           .withColumn("method", F.lit("popular"))))
+    return (offers.join(after, ["customer_id", "item"], "left").groupBy("method", "rank")
+            .agg(F.count("*").alias("offered"), F.count("hit").alias("bought"))
+            .withColumn("hit_rate", F.col("bought") / F.col("offered")))
+
+
 # DuckDB statements computing the same results as the jobs above. Pairs are
 # found here by a plain self-join of distinct (customer, item) rows.
 _LABEL = "p.category || ' (' || p.style_tag || ')'"
@@ -107,3 +147,44 @@ BOUGHT_TOGETHER_REPORT_SQL = with_valid(_PURCHASES + _PAIRS.format(src="purchase
 RECOMMEND_FOR_ITEMS_SQL = with_joined(
     ", labelled AS (SELECT customer_id, category || ' (' || style_tag || ')' AS item FROM master)"
     + _PAIRS.format(src="labelled") + _RANKED.format(target="target"))
+
+_LABELLED = ", labelled AS (SELECT customer_id, sale_date, category || ' (' || style_tag || ')' AS item FROM master)"
+
+# Scores of labels missing from each basket in ``owned``.
+_SCORED = """
+, both_ways AS (SELECT item_a AS item, item_b AS other, customers FROM pairs
+                UNION ALL SELECT item_b, item_a, customers FROM pairs),
+scored AS (
+  SELECT o.customer_id, b.other AS item, CAST(sum(b.customers) AS BIGINT) AS score
+  FROM owned o JOIN both_ways b USING (item)
+  WHERE NOT EXISTS (SELECT 1 FROM owned x WHERE x.customer_id = o.customer_id AND x.item = b.other)
+  GROUP BY 1, 2
+),
+best AS (SELECT customer_id, CAST(rk AS INTEGER) AS rank, item, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, item) AS rk FROM scored)
+  WHERE rk <= 3)"""
+
+RECOMMEND_FOR_CUSTOMERS_SQL = with_joined(
+    _LABELLED + _PAIRS.format(src="labelled") + _SCORED + " SELECT * FROM best")
+
+RECOMMENDATION_BACKTEST_SQL = with_joined(
+    _LABELLED + """
+, cutoff AS (SELECT max(sale_date) - 60 AS day FROM labelled),
+earlier AS (SELECT * FROM labelled WHERE sale_date <= (SELECT day FROM cutoff))"""
+    + _PAIRS.format(src="earlier") + _SCORED + """
+, later AS (SELECT DISTINCT customer_id, item FROM labelled
+            WHERE sale_date > (SELECT day FROM cutoff) AND item IS NOT NULL),
+tested AS (SELECT DISTINCT customer_id FROM later ANTI JOIN owned USING (customer_id, item)
+           WHERE customer_id IN (SELECT customer_id FROM owned)),
+counts AS (SELECT item, count(*) AS n FROM owned GROUP BY item),
+popular AS (SELECT customer_id, item,
+              row_number() OVER (PARTITION BY customer_id ORDER BY n DESC, item) AS rank
+            FROM (SELECT * FROM tested CROSS JOIN counts) ANTI JOIN owned USING (customer_id, item)),
+offers AS (
+  SELECT 'pairs' AS method, rank, customer_id, item FROM best SEMI JOIN tested USING (customer_id)
+  UNION ALL SELECT 'popular', rank, customer_id, item FROM popular WHERE rank <= 3
+)
+SELECT method, CAST(rank AS INTEGER) AS rank, count(*) AS offered, count(l.item) AS bought,
+       count(l.item) / count(*) AS hit_rate
+FROM offers o LEFT JOIN later l ON o.customer_id = l.customer_id AND o.item = l.item
+GROUP BY 1, 2""")

@@ -11,7 +11,7 @@ from pyspark.storagelevel import StorageLevel
 from tillcraft.operators import cleaning, sales
 from tillcraft.operators.integrity import reference_report
 from tillcraft.plans.common import table
-from tillcraft.plans.oracle_base import with_valid
+from tillcraft.plans.oracle_base import VALID_SALES_CTE, with_valid
 from tillcraft.session import new_run_dir
 from tillcraft.sources import find_tables, read_table
 
@@ -37,6 +37,11 @@ def clean_transactions(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{out}/valid_sales")
 
 
+def revenue_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """How the monthly revenue reported at each month's end changed from report to report."""
+    return cleaning.revenue_revisions(table(spark, root, "transactions"))
+
+
 def transaction_rejections(spark: SparkSession, root: str) -> DataFrame:
     """Rejected sales per first failed validation rule."""
     return cleaning.transaction_rejections(table(spark, root, "transactions"))
@@ -209,3 +214,26 @@ FROM checks GROUP BY reference
 DAILY_SALES_SQL = with_valid("""
 SELECT sale_date, count(*) AS sales, CAST(sum(revenue) AS DECIMAL(28,2)) AS revenue
 FROM valid GROUP BY sale_date""")
+
+
+# Every report from scratch: the valid sales among the rows loaded up to its month.
+REVENUE_REVISIONS_SQL = "WITH months AS (SELECT DISTINCT strftime(loaded_at, '%Y-%m') AS report FROM transactions WHERE loaded_at IS NOT NULL), " + (
+    VALID_SALES_CTE
+    .replace("SELECT * FROM transactions", "SELECT t.*, m.report FROM transactions t JOIN months m ON strftime(t.loaded_at, '%Y-%m') <= m.report")
+    .replace("PARTITION BY transaction_id", "PARTITION BY report, transaction_id")
+    .replace("SELECT transaction_id, customer_id", "SELECT report, transaction_id, customer_id")) + """
+, numbered AS (SELECT report, lag(report) OVER (ORDER BY report) AS previous FROM months),
+marked AS (
+  SELECT v.report, n.previous, strftime(v.sale_date, '%Y-%m') AS month, v.revenue, p.transaction_id IS NULL AS is_new
+  FROM valid v JOIN numbered n USING (report)
+  LEFT JOIN valid p ON p.report = n.previous AND p.transaction_id = v.transaction_id
+),
+totals AS (
+  SELECT report, previous, month, count(*) AS sales, sum(revenue) AS revenue,
+         coalesce(sum(revenue) FILTER (is_new), 0) AS from_new
+  FROM marked GROUP BY ALL
+)
+SELECT t.report AS report_month, t.month, t.sales, CAST(t.revenue AS DECIMAL(28,2)) AS revenue,
+       CAST(t.from_new AS DECIMAL(28,2)) AS from_new,
+       CAST(t.revenue - coalesce(p.revenue, 0) - t.from_new AS DECIMAL(28,2)) AS from_restated
+FROM totals t LEFT JOIN totals p ON p.report = t.previous AND p.month = t.month"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,6 +57,22 @@ def daily_revenue_forecast(spark: SparkSession, root: str) -> DataFrame:
     return _fit_and_forecast(spark, filled, (), "daily_revenue_forecast", summary=True)
 
 
+def forecast_backtest(spark: SparkSession, root: str,
+                      back: Sequence[int] = (30, 60, 90, 120, 150, 180)) -> DataFrame:
+    """The 30-day forecast refitted at earlier days, beside what really sold.
+
+    Also writes the errors per cutoff.
+    """
+    out = new_run_dir(spark, "forecast_backtest")
+    daily_revenue_calendar(spark, root).write.parquet(f"{out}/daily_series")
+    filled = spark.read.parquet(f"{out}/daily_series")
+    forecast = _fit_and_forecast(spark, fc.series_until(filled, back), ["cutoff"], "forecast_backtest")
+    fc.against_actual(forecast, filled).write.parquet(f"{out}/compared")
+    compared = spark.read.parquet(f"{out}/compared")
+    fc.forecast_errors(compared).write.parquet(f"{out}/errors")
+    return compared
+
+
 def daily_revenue_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Gap-filled daily revenue per product category."""
     products = table(spark, root, "products").select("product_id", "category")
