@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tillcraft.operators import forecast as fc
 from tillcraft.operators import reviews as rv
@@ -32,6 +33,14 @@ def test_kmeans_recovers_planted_clusters_and_fixed_point(spark):
     assert np.all(own <= d.min(axis=1) + 1e-12)
 
 
+def test_kmeans_does_not_depend_on_partitioning(spark):
+    noise = [F.randn(seed).alias(c) for c, seed in (("x", 3), ("y", 4))]
+    points = spark.range(30_000).withColumnRenamed("id", "customer_id").select("customer_id", *noise).checkpoint()
+    one = seg.kmeans_fit(points, ["x", "y"], n_init=3)
+    other = seg.kmeans_fit(points.repartition(13, "y"), ["x", "y"], n_init=3)
+    assert np.allclose(one, other, atol=1e-6)
+
+
 def test_kmeans_assign_ties_go_to_lower_id(spark):
     df = spark.createDataFrame([(1, 0.0)], "customer_id long, x double")
     centres = spark.createDataFrame([(0, -1.0), (1, 1.0)], "cluster int, cx double")
