@@ -34,6 +34,16 @@ def test_jaccard_join_matches_all_pairs(make_docs, odd_texts):
     assert got == plain_components(texts)
 
 
+def test_jaccard_join_links_longer_texts_across_blocks(make_docs):
+    # The longer texts are linked with the second text alone, which lies near the first.
+    words = [f"w{i}" for i in range(84)]
+    texts = [(1, " ".join(words[10:])), (2, " ".join(words))]
+    texts += [(10 + i, " ".join(words + [f"own{i}x{k}" for k in range(25)])) for i in range(12)]
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similarity.join_similar(make_docs(texts), block=3).collect()}
+    assert got == plain_components(texts)
+    assert {component for _, component in got.values()} == {1}
+
+
 def test_jaccard_join_of_no_rows(make_docs):
     assert similarity.join_similar(make_docs([(1, "a")]).where("false")).count() == 0
 

@@ -137,6 +137,7 @@ def block_links(percent: int):
             many = held[mine]
             at = np.repeat(start[mine] - np.cumsum(many) + many, many) + np.arange(many.sum())
             common = np.bincount(holders[at], minlength=len(rows))
+            common[i] = sizes[i]  # also what no other row of the block holds
             window = np.abs(distance - distance[i]) <= 1 - percent / 100 + 1e-9
             found = np.unique(label[linked(common, sizes[i], sizes, percent) & window])
             if len(found) > 1:
