@@ -25,6 +25,15 @@ def test_toxicity_on_held_out_documents(spark):
     assert rows.predicted[rows.toxic == 0].mean() < 0.02
 
 
+def test_toxicity_sees_how_long_words_end(spark, make_docs):
+    # Made-up words that differ after their eighth letter only.
+    endings = ("hood", "fool")
+    docs = make_docs([(i, f"the neighbour{endings[i % 2]} of street x{i}") for i in range(200)]).select("doc_id", "text")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, toxic int")
+    scores = {r.doc_id: r.score for r in toxicity.score_toxicity(docs, toxicity.train_toxicity_model(docs, labels)).collect()}
+    assert len(scores) == 200 and all((scores[i] > 0.5) == (i % 2 == 1) for i in scores)
+
+
 def test_language_on_held_out_documents(spark):
     truth = spark.read.parquet(data_dir("sf0.1") + "/documents.parquet").select("doc_id", "lang")
     scored = language.document_languages(spark, data_dir("sf0.1"))

@@ -12,150 +12,149 @@ log-likelihoods per word tells how toxic a text is.
 
 from __future__ import annotations
 
-import math
+from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import Window
 
-from tillcraft.llm.common import documents, id_fold, map_documents, small_or_plain
+from tillcraft.llm.common import documents, id_fold, small_or_plain
+from tillcraft.llm.components import written
 from tillcraft.sources import read_table
 
-NOT_LETTERS = bytes(c for c in range(128) if not chr(c).isalpha())
-TO_WORDS = bytes.maketrans(NOT_LETTERS, b" " * len(NOT_LETTERS))
+STRETCH = 50
 
 
-def words_of(text: str) -> list[bytes]:
-    """Different runs of letters, lower-cased, as UTF-8, in order of appearance
-    (any non-ASCII character counts as a letter)."""
-    return list(dict.fromkeys(text.lower().encode("utf-8", "replace").translate(TO_WORDS).split()))
+def words_of(text: str) -> Column:
+    """Different runs of letters in column ``text``, lower-cased, in order of
+    appearance (any non-ASCII character counts as a letter)."""
+    found = F.split(F.lower(text), r"[\x00-\x40\x5B-\x60\x7B-\x7F]+")
+    return F.array_remove(F.array_distinct(found), "")
 
 
-def beginning_counts(labelled: DataFrame, longest: int = 8) -> DataFrame:
+def with_beginnings(words: DataFrame) -> DataFrame:
+    """Each row of ``words`` once per beginning of its ``word``.
+
+    ``beginning`` and ``parent``, the same less its last letter, are hashes, so
+    that long words take no more room than their letters. A word's end counts
+    as a letter, written ``$``.
+    """
+    start = lambda size: F.expr(f"xxhash64(substring(concat(word, '$'), 1, {size}))")
+    return (words.select("*", F.explode(F.sequence(F.lit(1), F.length("word") + 1)).alias("size"))
+            .withColumns({"beginning": start("size"), "parent": start("size - 1")}).drop("size"))
+
+
+def beginning_counts(labelled: DataFrame) -> DataFrame:
     """Counts of word beginnings in rows of (``text``, ``toxic``).
 
-    Per beginning of at most ``longest`` letters: its occurrences in either
-    class, each word counted once per text, and the number of different words
-    that start so. A word's end counts as a letter, written ``$``.
+    Per beginning: its occurrences in either class, each word counted once per
+    text, and the number of different words that start so.
     """
-    words = F.split(F.regexp_replace(F.lower("text"), r"[\x00-\x40\x5B-\x60\x7B-\x7F]+", " "), " ")
-    each = (labelled.select("toxic", F.explode(F.array_distinct(words)).alias("word")).where("word != ''")
+    each = (labelled.select("toxic", F.explode(words_of("text")).alias("word"))
             .groupBy("word").agg(F.sum("toxic").alias("toxic"),
                                  F.sum(1 - F.col("toxic")).alias("ordinary")))
-    sizes = F.sequence(F.lit(1), F.least(F.length("word") + 1, F.lit(longest)))
-    return (each.select("toxic", "ordinary", F.concat("word", F.lit("$")).alias("word"),
-                        F.explode(sizes).alias("size"))
-            .groupBy(F.expr("substring(word, 1, size)").alias("beginning"))
+    return (with_beginnings(each).groupBy("beginning", "parent")
             .agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"),
                  F.count("*").alias("kinds")))
 
 
-def log_ratios(counts: dict[str, tuple[int, int, int]], discount: float = 0.75,
-               shared_mass: float = 30.0) -> dict[str, float]:
-    """Log-likelihood ratio, toxic to ordinary, of each beginning in ``counts``.
+def log_ratios(counts: DataFrame, discount: float = 0.75, shared_mass: float = 30.0) -> DataFrame:
+    """``beginning`` and ``ratio``: what its last letter adds to the
+    log-likelihood ratio, toxic to ordinary, of each beginning in ``counts``.
 
     ``shared_mass`` counts of every beginning go to the shared distribution
     besides what discounting frees. Continuations missing from ``counts`` leave
     theirs to it too, so dropping rare ones only smooths more.
     """
-    whole = tuple(sum(v[i] for b, v in counts.items() if len(b) == 1) for i in range(3))
-    above = lambda b: counts[b[:-1]] if len(b) > 1 else whole
-    own = {b: [max(c[i] - discount, 0) / (above(b)[i] + shared_mass) for i in (0, 1)]
-           for b, c in counts.items() if len(b) == 1 or b[:-1] in counts}
-    freed = {b: [1.0, 1.0] for b in ("", *counts)}
-    for b, parts in own.items():
-        for i in (0, 1):
-            freed[b[:-1]][i] -= parts[i]
-    ratios = {"": 0.0}
-    for b in sorted(own, key=len):
-        if b[:-1] in ratios:
-            shared = counts[b][2] / above(b)[2]
-            chance = [own[b][i] + max(freed[b[:-1]][i], 1e-9) * shared for i in (0, 1)]
-            ratios[b] = ratios[b[:-1]] + math.log(chance[0] / chance[1])
-    return ratios
-
-
-class WordRatios(dict):
-    """Ratio per word, found from its longest known beginning when first asked for.
-
-    Ratios under ``noise`` count as 0: the many words that say nothing would
-    otherwise drown the few that do. Those over ``most`` count as ``most``.
-    Up to ``held`` words are remembered at a time.
+    classes = ("toxic", "ordinary")
+    root = F.xxhash64(F.lit(""))
+    sums = [F.sum(c).alias(c) for c in (*classes, "kinds")]
+    whole = counts.where(F.col("parent") == root).agg(*sums).select(root.alias("beginning"), *classes, "kinds")
+    above = (counts.select("beginning", *classes, "kinds").unionByName(whole)
+             .toDF("parent", *(f"{c}_above" for c in (*classes, "kinds"))))
+    own = {f"{c}_own": F.greatest(F.col(c) - discount, F.lit(0.0)) / (F.col(f"{c}_above") + shared_mass)
+           for c in classes}
+    siblings = Window.partitionBy("parent")
+    shared = F.col("kinds") / F.col("kinds_above")
+    chance = [F.col(f"{c}_own") + F.greatest(1 - F.sum(f"{c}_own").over(siblings), F.lit(1e-9)) * shared
+              for c in classes]
+    return (counts.join(above, "parent").withColumns(own)
+            .select("beginning", F.log(chance[0] / chance[1]).alias("ratio")))
+
+
+def word_weights(docs: DataFrame, ratios: DataFrame, noise: float = 1.0, most: float = 4.0) -> DataFrame:
+    """``word``, as a hash, and ``weight`` of the words in ``docs`` that speak for toxicity.
+
+    A word's ratio is that of its longest known beginning. Words whose ratio is
+    under ``noise`` are left out: the many that say nothing would otherwise
+    drown the few that do. Ratios over ``most`` count as ``most``.
     """
+    words = docs.select(F.explode(words_of("text")).alias("word")).distinct()
+    return (with_beginnings(words).select(F.xxhash64("word").alias("word"), "beginning")
+            .join(ratios, "beginning").groupBy("word").agg(F.sum("ratio").alias("ratio"))
+            .where(F.col("ratio") > noise).select("word", F.least("ratio", F.lit(most)).alias("weight")))
+
+
+def toxic_features(docs: DataFrame, ratios: DataFrame) -> DataFrame:
+    """Rows of ``docs`` (``doc_id``, ``text``) with their weight per word
+    (``mean``) and that of their most toxic stretch of 50 words (``peak``)."""
+    weights = small_or_plain(written(word_weights(docs, ratios), "weights"))
+    row = F.xxhash64("doc_id", "text").alias("row")
+    words = words_of("text")
+    # Equal rows have equal features, so their words are taken once.
+    hits = (docs.select(row, words.alias("words"))
+            .select("row", F.size("words").alias("n"), F.posexplode("words").alias("at", "word"))
+            .withColumn("word", F.xxhash64("word")).join(weights, "word")
+            .select("row", "n", "at", "weight").repartition("row").dropDuplicates(["row", "at"]))
+    stretch = Window.partitionBy("row").orderBy("at").rangeBetween(1 - STRETCH, 0)
+    found = (hits.withColumn("near", F.sum("weight").over(stretch)).groupBy("row")
+             .agg((F.sum("weight") / F.first("n")).alias("mean"), (F.max("near") / STRETCH).alias("peak")))
+    return docs.select("doc_id", row).join(found, "row", "left").drop("row").fillna(0.0, ["mean", "peak"])
+
+
+@dataclass
+class ToxicityModel:
+    """Log-likelihood ratios as a table, and their calibration to a probability."""
 
-    def __init__(self, ratios: dict[str, float], longest: int = 8, noise: float = 1.0,
-                 most: float = 4.0, held: int = 500_000):
-        super().__init__()
-        self.beginnings = {b: min(r, most) if r > noise else 0.0 for b, r in ratios.items()}
-        self.longest, self.held = longest, held
-
-    def __missing__(self, word: bytes) -> float:
-        text = (word.decode("utf-8", "replace") + "$")[:self.longest]
-        while text not in self.beginnings:
-            text = text[:-1]
-        if len(self) >= self.held:
-            self.clear()
-        self[word] = self.beginnings[text]
-        return self[word]
+    ratios: DataFrame
+    slopes: np.ndarray
 
 
-class ToxicityModel:
-    """Log-likelihood ratio per word, and its calibration to a probability."""
-
-    def __init__(self, ratios: dict[str, float]):
-        self.weights = WordRatios(ratios)
-        self.slopes = np.array([0.0, 1.0, 0.0])
-
-    def features(self, text: str | None) -> tuple[float, float, float]:
-        """1, the difference per word, and the same for the most toxic stretch of 50 words."""
-        words = words_of(text or "")
-        if not words:
-            return 1.0, 0.0, 0.0
-        each = np.fromiter(map(self.weights.__getitem__, words), float, len(words))
-        sums = np.concatenate([[0.0], np.cumsum(each)])
-        span = min(50, len(words))
-        return 1.0, sums[-1] / len(words), float((sums[span:] - sums[:-span]).max()) / 50
-
-    def calibrate(self, texts: list[str], labels: np.ndarray, rounds: int = 30) -> None:
-        """Logistic regression by Newton's method on the features."""
-        x = np.array([self.features(t) for t in texts])
-        w = np.zeros(3)
-        for _ in range(rounds):
-            p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-            bend = (x * (p * (1 - p))[:, None]).T @ x + np.diag([1e-6, 1e-2, 1e-2])
-            w += np.linalg.solve(bend, x.T @ (labels - p) - np.array([1e-6, 1e-2, 1e-2]) * w)
-        self.slopes = w
-
-    def score(self, text: str | None) -> float:
-        value = float(np.dot(self.slopes, self.features(text)))
-        return 1 / (1 + math.exp(-max(-30.0, min(30.0, value))))
+def calibrate(x: np.ndarray, labels: np.ndarray, rounds: int = 30) -> np.ndarray:
+    """Logistic regression by Newton's method on the features."""
+    w = np.zeros(3)
+    for _ in range(rounds):
+        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
+        bend = (x * (p * (1 - p))[:, None]).T @ x + np.diag([1e-6, 1e-2, 1e-2])
+        w += np.linalg.solve(bend, x.T @ (labels - p) - np.array([1e-6, 1e-2, 1e-2]) * w)
+    return w
 
 
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, least: int = 5,
-                         beginnings: int = 200_000, calibration: int = 3000) -> ToxicityModel | None:
+                         calibration: int = 3000) -> ToxicityModel | None:
     """Count words over every labelled document and derive the two models.
 
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and
-    ``toxic``. The model keeps the ``beginnings`` most frequent ones seen
-    ``least`` times or more. About ``calibration`` labelled texts, a quarter
-    at most, are not counted but calibrate the score. None unless both classes
-    have words.
+    ``toxic``. The model keeps all beginnings seen ``least`` times or more, as
+    a table. About ``calibration`` labelled texts, a quarter at most, are not
+    counted but calibrate the score. None unless both classes have words.
     """
     known = labels.where("toxic is not null").select("doc_id", F.col("toxic").cast("int"))
     share = min(0.25, calibration / max(1, known.count()))
     aside = F.pmod(F.xxhash64(F.lit("calibration"), "doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)
     texts = docs.where("text is not null").select("doc_id", "text")
     counted = texts.join(small_or_plain(known.where(~aside)), "doc_id")
-    seen = F.col("toxic") + F.col("ordinary")
-    top = (beginning_counts(counted).where(seen >= least)
-           .orderBy(F.desc(seen), F.length("beginning"), "beginning").limit(beginnings).collect())
-    if not any(r.toxic for r in top) or not any(r.ordinary for r in top):
+    counts = written(beginning_counts(counted).where(F.col("toxic") + F.col("ordinary") >= least), "beginnings")
+    most = counts.agg(F.max("toxic"), F.max("ordinary")).first()
+    if not most[0] or not most[1]:
         return None
-    model = ToxicityModel(log_ratios({r.beginning: (r.toxic, r.ordinary, r.kinds) for r in top}))
-    rows = sorted((r.doc_id, r.toxic, r.text)
-                  for r in texts.join(small_or_plain(known.where(aside)), "doc_id").collect())
-    model.calibrate([text for _, _, text in rows], np.array([toxic for _, toxic, _ in rows]))
-    return model
+    ratios = written(log_ratios(counts), "ratios")
+    held = known.where(aside)
+    rows = sorted(tuple(r) for r in toxic_features(texts.join(small_or_plain(held), "doc_id").select("doc_id", "text"), ratios)
+                  .join(small_or_plain(held), "doc_id").select("doc_id", "toxic", "mean", "peak").collect())
+    x = np.array([(1.0, mean, peak) for _, _, mean, peak in rows]).reshape(-1, 3)
+    return ToxicityModel(ratios, calibrate(x, np.array([toxic for _, toxic, _, _ in rows])))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
@@ -164,12 +163,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
     Texts without words are scored as if every word were unknown; without a
     model every row scores 0.
     """
-    def make():
-        return lambda ids, texts: {
-            "doc_id": ids, "score": [model.score(t) if model else 0.0 for t in texts]}
-
-    return map_documents(docs.withColumn("doc_id", F.col("doc_id").cast("long")),
-                         ["doc_id", "text"], "doc_id long, score double", make)
+    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    if model is None:
+        return docs.select("doc_id", F.lit(0.0).alias("score"))
+    base, mean, peak = map(float, model.slopes)
+    value = base + mean * F.col("mean") + peak * F.col("peak")
+    return toxic_features(docs, model.ratios).select("doc_id", (1 / (1 + F.exp(-value))).alias("score"))
 
 
 def document_toxicity(spark: SparkSession, root: str, threshold: float = 0.5) -> DataFrame:
