@@ -151,3 +151,21 @@ def test_token_counts_across_blocks(spark, tmp_path):
     for block in (1, 2, 3, 50):
         rows = token_files.count_document_tokens(spark, str(tmp_path), 9, block_tokens=block).collect()
         assert sorted((r.start, r.n_tokens) for r in rows) == [(0, 2), (3, 0), (4, 5), (10, 1)]
+
+
+def test_token_counts_where_only_spark_reads(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_files, "can_read_ranges", lambda path: False)
+    test_token_counts_across_blocks(spark, tmp_path)
+
+
+def test_token_counts_in_a_file_over_two_gigabytes(spark, tmp_path):
+    # A made-up file of zeros that takes no room on disk, with three separators.
+    ends, total = [5, 1 << 20, (1 << 30) + 7], (1 << 30) + 10
+    with open(tmp_path / "large.bin", "wb") as file:
+        file.truncate(2 * total)
+        for at in ends:
+            file.seek(2 * at)
+            file.write(b"\x09\x00")
+    rows = token_files.count_document_tokens(spark, str(tmp_path), 9).collect()
+    starts = [0] + [at + 1 for at in ends]
+    assert sorted((r.start, r.n_tokens) for r in rows) == [(s, e - s) for s, e in zip(starts, ends + [total])]
