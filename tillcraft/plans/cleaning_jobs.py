@@ -62,8 +62,9 @@ def load_retail_tables(spark: SparkSession, root: str | Sequence[str]) -> DataFr
 
     Each table comes from the first root holding it; if any is missing the
     job fails before writing, naming all missing tables. Clean shoppers,
-    products and valid sales are written, with quarantined sales, and kept
-    cached for the pages that follow.
+    products and valid sales are written, with quarantined sales. They stay
+    cached for the pages that follow, as the views ``retail_shoppers``,
+    ``retail_products`` and ``retail_transactions``.
     """
     roots = [root] if isinstance(root, str) else list(root)
     names = ["shoppers", "products", "transactions"]
@@ -80,6 +81,8 @@ def load_retail_tables(spark: SparkSession, root: str | Sequence[str]) -> DataFr
     for n in ("shoppers", "products"):
         loaded[n].write.parquet(f"{out}/{n}")
     kept = {n: spark.read.parquet(f"{out}/{n}").cache() for n in names}
+    for n, rows in kept.items():
+        rows.createOrReplaceTempView(f"retail_{n}")
     rows = []
     for n in ("shoppers", "products"):
         rows.append(loaded[n].select(

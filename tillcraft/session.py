@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for; a cluster's own settings take precedence.
 RECOMMENDED_CONF = {
@@ -76,6 +76,14 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{output_base(spark)}/tillcraft-runs/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def saved(df: DataFrame, job: str) -> DataFrame:
+    """``df`` as a table in a fresh run folder, so that later steps neither
+    compute it again nor depend on the executor that did."""
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ensure_checkpoint(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` usable: if the SparkContext has no
     checkpoint folder yet, use one under the shared output base."""

@@ -1,4 +1,4 @@
-"""Headed CSV sink and sources with declared schemas.
+"""Headed CSV sink and source.
 
 Text survives a round trip value for value: NULL is written as an empty
 unquoted field and empty text as a quoted empty field ``""``. On read, an
@@ -6,15 +6,29 @@ unquoted empty field maps to a private marker that is then taken as NULL,
 while a quoted empty field stays empty text, so the two stay distinct.
 Fields are quoted when they hold a separator, quote or line break; leading
 and trailing spaces are kept. Timestamps keep their microseconds and offset.
+
+Files are read line by line, in parallel, although a quoted text may hold line
+breaks: a record ends with a line before which, and in which, an even number of
+quotes has been seen since the start of the file. Tasks count the quotes of
+their own lines, and the parity of earlier parts is added. Only the lines of
+records that span several are moved to be put together.
 """
 
 from __future__ import annotations
 
+import csv
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import Window
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tillcraft.session import ensure_checkpoint
+from tillcraft.session import saved
+from tillcraft.shipping import ship_module_by_value
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -22,7 +36,12 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 # cannot occur in UTF-8 text written by the sink.
 _NULL_MARKER = "\u0000null\u0000"
 
-_CSV_OPTIONS = {
+# A record of more characters than this is taken for an unclosed quote.
+LONGEST_RECORD = 1 << 26
+
+ship_module_by_value(__name__)
+
+CSV_OPTIONS = {
     "header": "true",
     "sep": ",",
     "quote": '"',
@@ -42,47 +61,195 @@ def write_csv_table(df: DataFrame, path: str, overwrite: bool = False) -> None:
     ``overwrite=True`` replaces the folder; the caller must own it.
     """
     (df.write.mode("overwrite" if overwrite else "errorifexists")
-       .options(**_CSV_OPTIONS)
+       .options(**CSV_OPTIONS)
        .option("nullValue", "")
        .option("emptyValue", '""')
        .csv(path))
 
 
-def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a headed CSV folder written by :func:`write_csv_table`."""
-    return (spark.read.schema(schema).options(**_CSV_OPTIONS)
-            .option("nullValue", _NULL_MARKER)
-            .option("emptyValue", "")
-            .option("mode", "FAILFAST")
-            .csv(path))
+def _count_quotes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number the lines of each part of a file and follow the parity of its quotes.
+
+    ``odd``: the line has an odd number of quotes; ``inside``: so have the earlier
+    lines of the part; ``opened``: the last odd line before this one.
+    """
+    part, line, inside, opened = None, 0, 0, -1
+    for batch in batches:
+        odd = pc.fill_null(pc.count_substring(batch["value"], '"'), 0).to_numpy(zero_copy_only=False) & 1
+        files, blocks = batch["file"].to_pylist(), batch["block"].to_numpy()
+        edges = [i for i in range(1, len(odd)) if blocks[i] != blocks[i - 1] or files[i] != files[i - 1]]
+        columns = []
+        for start, end in zip([0] + edges, edges + [len(odd)]):
+            if start == end:
+                continue
+            if part != (files[start], blocks[start]):
+                part, line, inside, opened = (files[start], blocks[start]), 0, 0, -1
+            here = odd[start:end]
+            lines = line + np.arange(end - start)
+            seen = np.maximum.accumulate(np.concatenate([[opened], np.where(here, lines, -1)]))
+            parity = (inside + np.cumsum(here)) & 1
+            columns.append((lines, here, parity ^ here, seen[:-1]))
+            line, inside, opened = lines[-1] + 1, parity[-1], seen[-1]
+        if columns:
+            lines, odds, insides, opens = (np.concatenate(c) for c in zip(*columns))
+            yield pa.RecordBatch.from_arrays(
+                [batch["value"], batch["file"], batch["block"], pa.array(lines.astype(np.int64)), pa.array(odds.astype(bool)),
+                 pa.array(insides.astype(bool)), pa.array(opens.astype(np.int64), mask=opens < 0)],
+                ["value", "file", "block", "line", "odd", "inside", "opened"])
+
+
+def _read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines with their number in the file, the parity of the quotes before them
+    (``inside``) and the line that held the last odd quote (``opened``)."""
+    text = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
+            .select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block")))
+    lines = text.mapInArrow(_count_quotes, "value string, file string, block long, line long, odd boolean, "
+                                           "inside boolean, opened long")
+    file = Window.partitionBy("file")
+    earlier = file.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    parts = (lines.groupBy("file", "block")
+             .agg(F.count("*").alias("lines"), F.count_if("odd").alias("odds"), F.max(F.when(F.col("odd"), F.col("line"))).alias("last"),
+                  F.bool_or(F.expr("block = 0 and line = 0 and endswith(value, '\r')")).alias("crlf"))
+             .withColumns({"first": F.coalesce(F.sum("lines").over(earlier), F.lit(0)),
+                           "flip": F.coalesce(F.sum("odds").over(earlier), F.lit(0)) % 2 == 1,
+                           "crlf": F.max("crlf").over(file)})
+             .withColumn("before", F.last(F.col("first") + F.col("last"), ignorenulls=True).over(earlier))
+             .select("file", "block", "first", "flip", "before", "crlf"))
+    return lines.join(saved(parts, "csv-parts"), ["file", "block"]).select(
+        "file", "value", "odd", "crlf", (F.col("first") + F.col("line")).alias("line"),
+        (F.col("inside") != F.col("flip")).alias("inside"),
+        F.coalesce(F.col("first") + F.col("opened"), "before", F.lit(0)).alias("opened"))
+
+
+def _records(lines: DataFrame, longest: int) -> DataFrame:
+    """Records (``file``, first ``line``, number of ``lines``, ``text``) below the headers.
+
+    ``open`` marks those that span lines, and the lines of what is too long for a record.
+    """
+    lines = lines.where("line > 0")
+    strip = "if(crlf and endswith({0}, '\r'), left({0}, length({0}) - 1), {0})"
+    single = (lines.where("not inside and not odd").select("file", "line", F.lit(1).alias("lines"), F.lit(False).alias("open"),
+                                                             F.expr(strip.format("value")).alias("text"))
+              .where("text != ''"))
+    several = lines.where("inside or odd").withColumn("record", F.expr("if(inside, opened, line)"))
+    sizes = several.groupBy("file", "record").agg((F.sum(F.length("value") + 1) > longest).alias("too_long"))
+    several = several.join(sizes, ["file", "record"])
+    whole = (several.where("not too_long").groupBy("file", "record", "crlf")
+             .agg(F.sort_array(F.collect_list(F.struct("line", "value"))).alias("parts"))
+             .select("file", F.col("parts")[0]["line"].alias("line"), F.size("parts").alias("lines"), (F.size("parts") > 1).alias("open"),
+                     F.array_join("parts.value", "\n").alias("text"), "crlf")
+             .withColumn("text", F.expr(strip.format("text"))).drop("crlf"))
+    return single.unionByName(whole).unionByName(
+        several.where("too_long").select("file", "line", F.lit(1).alias("lines"), F.lit(True).alias("open"), F.col("value").alias("text")))
+
+
+def _parsed(records: DataFrame, schema: StructType) -> DataFrame:
+    """Records with their ``row``, or the ``reason`` why they have none."""
+    bad = "_bad_record"
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in [*schema.fields, StructField(bad, StringType())])
+    options = {**CSV_OPTIONS, "nullValue": _NULL_MARKER, "emptyValue": "", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": bad}
+    odd = F.expr("(length(text) - length(replace(text, '\"', ''))) % 2 = 1")
+    # In a record over several lines, all quotes must enclose whole fields.
+    stray = F.regexp_replace(F.expr("replace(text, '\"\"', '')"), r'(^|,)"[^"]*+"(?=,|\z)', "$1").contains('"')
+    reason = (F.when(odd | (F.col("open") & stray), "a quote does not close")
+              .when(F.col("row")[bad].isNotNull(), "does not fit the schema"))
+    return records.withColumn("row", F.from_csv("text", ddl, options)).withColumn("reason", reason)
+
+
+def _after_unclosed_quotes(lines: DataFrame, failed: DataFrame, schema: StructType, longest: int) -> tuple[DataFrame, DataFrame]:
+    """Records that a quote without its partner hid, and what remains of ``failed``.
+
+    After such a quote the others are taken the wrong way round, so the files
+    are read once more with inside and outside exchanged. What makes a row there,
+    and lies in failed records here, is one.
+    """
+    torn = failed.select("file", F.col("line").alias("record"), "reason", F.posexplode(F.split("text", "\n")).alias("at", "text"))
+    torn = torn.withColumn("line", F.col("record") + F.col("at"))
+    turned = lines.join(failed.select("file").distinct(), "file", "left_semi").withColumn("inside", ~F.col("inside"))
+    found = _parsed(_records(turned, longest), schema).where("reason is null")
+    covered = found.select("file", F.col("line").alias("start"), "lines", F.explode(F.expr("sequence(line, line + lines - 1)")).alias("line"))
+    complete = (covered.join(torn, ["file", "line"]).groupBy("file", "start", "lines").agg(F.count("*").alias("n"))
+                .where("n = lines").select("file", F.col("start").alias("line")))
+    found = saved(found.join(complete, ["file", "line"]).select("file", "line", "lines", "row"), "csv-found-again")
+    kept = found.select("file", F.explode(F.expr("sequence(line, line + lines - 1)")).alias("line"))
+    record = Window.partitionBy("file", "record").orderBy("line")
+    left = (torn.join(kept, ["file", "line"], "left_anti").withColumn("run", F.col("line") - F.row_number().over(record))
+            .groupBy("file", "record", "run", "reason").agg(F.sort_array(F.collect_list(F.struct("line", "text"))).alias("parts")))
+    return found.select("row"), left.select(F.array_join("parts.text", "\n").alias("text"), "reason")
+
+
+def ingest_csv(spark: SparkSession, path: str, schema: StructType | None = None,
+               longest: int = LONGEST_RECORD) -> tuple[DataFrame, DataFrame]:
+    """Read headed CSV files; records that do not fit go to quarantine.
+
+    Returns ``(rows, quarantine)``, both written once. ``rows`` has exactly
+    ``schema``; a record fits if it has one field per column and every value
+    parses as the column's type. Without a schema, columns take the names in the
+    header and the narrowest types that hold all their values
+    (:func:`profile_columns`). ``quarantine`` has each damaged record's whole text
+    (``line``) and the ``reason``. A quote that never closes costs only its own
+    record. Blank lines are no records, and files need not end with a line break.
+    """
+    if schema is None:
+        texts, quarantine = ingest_csv(spark, path, csv_header(spark, path), longest)
+        return with_types(texts, profile_columns(texts)), quarantine
+    lines = _read_lines(spark, path)
+    parsed = _parsed(_records(lines, longest), schema)
+    parsed = saved(parsed.withColumn("text", F.when(F.col("reason").isNotNull(), F.col("text"))), "csv-records")
+    rows, failed = parsed.where("reason is null").select("row"), parsed.where("reason is not null")
+    quarantine = failed.select("text", "reason")
+    if not failed.where("open").isEmpty():
+        found, quarantine = _after_unclosed_quotes(lines, failed, schema, longest)
+        rows, quarantine = rows.unionByName(found), saved(quarantine, "csv-quarantine")
+    return rows.select(*(F.col("row")[name].alias(name) for name in schema.names)), quarantine.withColumnRenamed("text", "line")
+
+
+def read_csv_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """The rows of headed CSV files. Damaged records are left out and stay in
+    the quarantine table that :func:`ingest_csv` writes."""
+    return ingest_csv(spark, path, schema)[0]
 
 
-def ingest_csv(spark: SparkSession, path: str, schema: StructType,
-               corrupt_column: str = "_bad_line") -> tuple[DataFrame, DataFrame]:
-    """Read headed CSV with a declared schema and split off lines that do not fit.
+def csv_header(spark: SparkSession, path: str) -> StructType:
+    """The column names of a file's first line, all as text."""
+    first = _read_lines(spark, path).where("line = 0").select(F.min("value")).first()[0] or ""
+    names = next(csv.reader([first.removeprefix("\ufeff").rstrip("\r")]), [])
+    return StructType([StructField(name, StringType()) for name in names])
 
-    Returns ``(rows, quarantine)``. ``rows`` has exactly ``schema``;
-    ``quarantine`` has ``line`` (the raw text) and ``reason``. A line is
-    malformed when its field count differs or a value does not parse as its
-    declared type. Types are never inferred. A row ends with its line, so an
-    unclosed quote spoils no other row and large files are read in parts.
+
+def profile_columns(texts: DataFrame) -> DataFrame:
+    """The type of every text column, and what it holds.
+
+    ``type`` is the first of bigint, double, timestamp and string that fits all
+    values. Returns ``column_name``, ``type``, ``rows``, ``nulls``, ``distinct_values`` and the
+    smallest and largest value as written, numbers and times compared by value.
     """
-    with_corrupt = StructType(list(schema.fields) + [StructField(corrupt_column, StringType())])
-    raw = (spark.read.schema(with_corrupt).options(**_CSV_OPTIONS)
-           .option("nullValue", _NULL_MARKER)
-           .option("emptyValue", "")
-           .option("mode", "PERMISSIVE")
-           .option("enforceSchema", "true")
-           .option("recursiveFileLookup", "true")
-           .option("multiLine", "false")
-           .option("columnNameOfCorruptRecord", corrupt_column)
-           .csv(path))
-    # Spark will not filter on the corrupt column of an unmaterialised scan,
-    # so the split is taken from a checkpointed copy.
-    ensure_checkpoint(spark)
-    raw = raw.checkpoint(eager=True)
-    rows = raw.filter(F.col(corrupt_column).isNull()).drop(corrupt_column)
-    bad = (raw.filter(F.col(corrupt_column).isNotNull())
-           .select(F.col(corrupt_column).alias("line"),
-                   F.lit("does not fit the declared schema").alias("reason")))
-    return rows, bad
+    values = (texts.unpivot([], texts.columns, "column_name", "value").groupBy("column_name", "value").agg(F.count("*").alias("n"))
+              .withColumns({"whole": F.expr(r"if(value rlike '^-?[0-9]+\\z', try_cast(value as bigint), null)"),
+                            "number": F.expr(r"if(value rlike '^-?[0-9]+([.][0-9]+)?\\z', try_cast(value as double), null)"),
+                            "time": F.expr(r"if(value rlike '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9:]{8}[.][0-9]{6}Z\\z', "
+                                           "try_cast(value as timestamp), null)")}))
+    kinds = {"bigint": "whole", "double": "number", "timestamp": "time", "string": "value"}
+    fits = {t: F.count_if(F.col(c).isNull() & F.col("value").isNotNull()) == 0 for t, c in kinds.items()}
+    kind = F.when(F.count("value") == 0, "string")
+    for name in kinds:
+        kind = kind.when(fits[name], name)
+
+    def end(pick) -> dict:
+        return {t: pick(F.when(F.col("value").isNotNull(), F.struct(c, F.col("value").alias("written")))) for t, c in kinds.items()}
+
+    found = values.groupBy("column_name").agg(
+        kind.alias("type"), F.sum("n").alias("rows"), F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
+        F.count("value").alias("distinct_values"), *(c.alias(f"min_{t}") for t, c in end(F.min).items()),
+        *(c.alias(f"max_{t}") for t, c in end(F.max).items()))
+
+    def chosen(which: str):
+        return F.coalesce(*(F.when(F.col("type") == t, F.col(f"{which}_{t}")["written"]) for t in kinds)).alias(f"{which}_value")
+
+    return found.select("column_name", "type", "rows", "nulls", "distinct_values", chosen("min"), chosen("max"))
+
+
+def with_types(texts: DataFrame, profile: DataFrame) -> DataFrame:
+    """Text columns cast to the types that ``profile`` found for them."""
+    types = {r.column_name: r.type for r in profile.select("column_name", "type").collect()}
+    return texts.select(*(F.col(f"`{c}`").cast(types.get(c, "string")).alias(c) for c in texts.columns))

@@ -25,14 +25,19 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def csv_path(root: str, name: str) -> str:
+    return f"{root.rstrip('/')}/{name}.csv"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table under ``root`` with its declared schema (no inference).
 
     A retail table may also be headed CSV, a file or folder ``name.csv``; it
-    is taken where ``root`` has no Parquet table of that name.
+    is taken where ``root`` has no Parquet table of that name. Its damaged
+    records go to quarantine.
     """
     schema = TABLE_SCHEMAS.get(name)
-    as_csv = f"{root.rstrip('/')}/{name}.csv"
+    as_csv = csv_path(root, name)
     if schema is not None and not _exists(spark, table_path(root, name)) and _exists(spark, as_csv):
         return read_csv_table(spark, as_csv, schema)
     reader = spark.read.schema(schema) if schema is not None else spark.read
@@ -52,18 +57,18 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def find_tables(spark: SparkSession, roots: Sequence[str], names: Sequence[str]) -> dict[str, str]:
-    """Map each table to the path under the first root that holds it.
+    """Map each table to the path under the first root that holds it, as
+    Parquet or as headed CSV.
 
     Raises :class:`MissingTablesError` naming all missing tables at once,
     before anything is read or written.
     """
     found: dict[str, str] = {}
     for name in names:
-        for root in roots:
-            path = table_path(root, name)
-            if _exists(spark, path):
-                found[name] = path
-                break
+        paths = [p for root in roots for p in (table_path(root, name), csv_path(root, name))]
+        path = next((p for p in paths if _exists(spark, p)), None)
+        if path:
+            found[name] = path
     missing = [n for n in names if n not in found]
     if missing:
         raise MissingTablesError(missing, roots)
