@@ -67,7 +67,9 @@ def test_name_rules_strict_and_ordered(spark):
 
 def _simulate(params, n, s=7, seed=3, sd=2.0):
     phi, theta, sphi, stheta = params
-    ar, ma = sarima._polys(phi, theta, sphi, stheta, s)
+    coef = dict(phi=phi, theta=theta, seasonal_phi=sphi, seasonal_theta=stheta)
+    ar, ma = sarima._polys(coef, sarima.Orders(season=s))
+    ar = np.convolve(ar, sarima._differencing(sarima.Orders(season=s)))
     rng = np.random.default_rng(seed)
     e = rng.normal(0, sd, n + 200)
     y = np.zeros(n + 200)
@@ -87,7 +89,7 @@ def test_sarima_recovers_coefficients():
     y = _simulate((0.6, 0.3, 0.4, -0.5), 1500)
     c = sarima.fit(y)
     assert c["status"] == "ok"
-    est = np.array([c["phi"], c["theta"], c["seasonal_phi"], c["seasonal_theta"]])
+    est = np.concatenate([c["phi"], c["theta"], c["seasonal_phi"], c["seasonal_theta"]])
     assert np.allclose(est, [0.6, 0.3, 0.4, -0.5], atol=0.12)
     assert abs(c["sigma2"] - 4.0) < 0.6
 

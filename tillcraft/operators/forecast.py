@@ -14,13 +14,14 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import Window
 
 from tillcraft.functions import clip_at_zero
 from tillcraft.operators import sarima
 from tillcraft.schemas import TOTAL_MONEY
 from tillcraft.shipping import ship_module_by_value
 
-COEF_FIELDS = ["phi", "theta", "seasonal_phi", "seasonal_theta", "sigma2"]
+COEF_FIELDS = [*sarima.COEFFICIENTS, "sigma2"]
 _SERIES = "_series"
 
 
@@ -115,17 +116,18 @@ def _key_schema(df: DataFrame, keys: Sequence[str]) -> str:
     return ", ".join(f"`{k}` {df.schema[k].dataType.simpleString()}" for k in keys)
 
 
-def sarima_fit(filled: DataFrame, keys: Sequence[str] = (), season: int = 7) -> DataFrame:
-    """One coefficient row per key: phi, theta, seasonal_phi, seasonal_theta,
-    sigma2, the series' first and last day, points used and a status."""
+def sarima_fit(filled: DataFrame, keys: Sequence[str] = (), orders: sarima.Orders = sarima.Orders()) -> DataFrame:
+    """One row per key: the coefficients phi, theta, seasonal_phi and
+    seasonal_theta (arrays as long as their order), sigma2, the series' first
+    and last day, points used and a status."""
     data, gkeys = _keyed(filled.withColumn("revenue", F.col("revenue").cast("double")), keys)
-    schema = (_key_schema(data, gkeys) + ", phi double, theta double, seasonal_phi double, "
-              "seasonal_theta double, sigma2 double, first_day date, last_day date, "
+    schema = (_key_schema(data, gkeys) + ", phi array<double>, theta array<double>, "
+              "seasonal_phi array<double>, seasonal_theta array<double>, sigma2 double, first_day date, last_day date, "
               "n_days int, n_used int, status string")
 
     def fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("day")
-        coef = sarima.fit(pdf["revenue"].to_numpy(dtype=float), s=season)
+        coef = sarima.fit(pdf["revenue"].to_numpy(dtype=float), orders)
         row = {k: pdf[k].iloc[0] for k in gkeys}
         row.update({f: coef[f] for f in COEF_FIELDS})
         row.update(first_day=pdf["day"].iloc[0], last_day=pdf["day"].iloc[-1],
@@ -138,7 +140,8 @@ def sarima_fit(filled: DataFrame, keys: Sequence[str] = (), season: int = 7) ->
 
 
 def sarima_forecast(filled: DataFrame, coefficients: DataFrame, keys: Sequence[str] = (),
-                    horizon: int = 30, season: int = 7, z: float = sarima.Z95) -> DataFrame:
+                    horizon: int = 30, orders: sarima.Orders = sarima.Orders(),
+                    z: float = sarima.Z95) -> DataFrame:
     """Dated forecasts per key from stored coefficients, then clipped.
 
     ``mean`` and ``lower`` below 0 become 0 and ``upper`` is never clipped;
@@ -158,10 +161,9 @@ def sarima_forecast(filled: DataFrame, coefficients: DataFrame, keys: Sequence[s
         last = pd.Timestamp(series["day"].iloc[-1])
         dates = [(last + pd.Timedelta(days=h)).date() for h in range(1, horizon + 1)]
         c = coef.iloc[0].to_dict() if len(coef) else {}
-        ok = len(coef) and sarima.is_finite_coef(c) and len(series) > season + 1
-        if ok:
+        if len(coef) and sarima.is_finite_coef(c):
             mean, lo, hi = sarima.forecast(series["revenue"].to_numpy(dtype=float), c,
-                                           horizon=horizon, s=season, z=z)
+                                           horizon=horizon, orders=orders, z=z)
         else:
             mean = lo = hi = np.full(horizon, np.nan)
         out = pd.DataFrame({"forecast_date": dates, "raw_mean": mean, "raw_lower": lo,
@@ -182,5 +184,35 @@ def sarima_forecast(filled: DataFrame, coefficients: DataFrame, keys: Sequence[s
     return out.drop(_SERIES) if not keys else out
 
 
+def order_search(filled: DataFrame, candidates: Sequence[sarima.Orders], holdout: int = 30,
+                 least_days: int = 90) -> DataFrame:
+    """How well each candidate forecasts the last ``holdout`` days, which it never saw.
+
+    ``mae`` is the mean absolute error of the forecast mean, clipped at 0; ``rank`` 1
+    is the smallest, ties go to the smaller orders. A failed fit has neither. The
+    candidates are fitted side by side; a series under ``least_days`` gives no rows.
+    """
+    fields = ["p", "q", "seasonal_p", "seasonal_q"]
+
+    def try_out(pdf: pd.DataFrame) -> pd.DataFrame:
+        if len(pdf) < least_days:
+            return pd.DataFrame(columns=fields + ["mae"])
+        orders = candidates[int(pdf["candidate"].iloc[0])]
+        y = pdf.sort_values("day")["revenue"].to_numpy(dtype=float)
+        coef, mae = sarima.fit(y[:-holdout], orders), np.nan
+        if sarima.is_finite_coef(coef):
+            mean = sarima.forecast(y[:-holdout], coef, holdout, orders)[0]
+            mae = np.mean(np.abs(np.maximum(mean, 0) - y[-holdout:]))
+        return pd.DataFrame([{f: getattr(orders, f) for f in fields} | {"mae": mae}])
+
+    copies = filled.select("day", F.col("revenue").cast("double").alias("revenue"),
+                           F.explode(F.sequence(F.lit(0), F.lit(len(candidates) - 1))).alias("candidate"))
+    tried = (_spread(copies, ["candidate"]).groupBy("candidate")
+             .applyInPandas(try_out, "p int, q int, seasonal_p int, seasonal_q int, mae double")
+             .withColumn("mae", F.when(~F.isnan("mae"), F.col("mae"))))
+    order = Window.orderBy(F.col("mae").asc_nulls_last(), *fields)
+    return tried.withColumn("rank", F.when(F.col("mae").isNotNull(), F.row_number().over(order)))
+
+
 ship_module_by_value(__name__)
 ship_module_by_value(sarima.__name__)

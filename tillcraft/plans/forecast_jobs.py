@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcraft.operators import forecast as fc
+from tillcraft.operators.sarima import Orders
 from tillcraft.plans.common import joined_sales, table, valid_sales
 from tillcraft.plans.oracle_base import with_valid
 from tillcraft.schemas import TOTAL_MONEY
@@ -115,6 +116,26 @@ def sarima_forecast_per_key(spark: SparkSession, root: str) -> DataFrame:
     return fc.sarima_forecast(series, spark.read.parquet(f"{out}/coefficients"), ["category"])
 
 
+def forecast_order_search(spark: SparkSession, root: str) -> DataFrame:
+    """Which orders forecast total daily revenue best, of 36 candidates.
+
+    The best one is fitted to the whole series, and its forecast of the next 30
+    days is written.
+    """
+    out = new_run_dir(spark, "forecast_order_search")
+    candidates = [Orders(p, 1, q, seasonal_p, 1, seasonal_q)
+                  for p in range(3) for q in range(3) for seasonal_p in range(2) for seasonal_q in range(2)]
+    daily_revenue_calendar(spark, root).write.parquet(f"{out}/daily_series")
+    series = spark.read.parquet(f"{out}/daily_series")
+    fc.order_search(series, candidates).write.parquet(f"{out}/candidates")
+    tried = spark.read.parquet(f"{out}/candidates")
+    best = tried.where("rank = 1").first()
+    if best:
+        orders = Orders(best.p, 1, best.q, best.seasonal_p, 1, best.seasonal_q)
+        fc.sarima_forecast(series, fc.sarima_fit(series, orders=orders), orders=orders).write.parquet(f"{out}/forecast")
+    return tried
+
+
 # DuckDB statements computing the same results as the deterministic jobs above.
 _CALENDAR = """
 , daily AS (SELECT sale_date AS day, sum(revenue) AS revenue FROM valid GROUP BY 1),
