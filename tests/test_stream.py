@@ -2,43 +2,100 @@
 
 import datetime as dt
 import decimal
-import tempfile
 
-from tests.helpers import data_dir
-from tillcraft.operators import cleaning
+import pytest
+
+from tests.helpers import assert_same_rows, data_dir, duck
+from tillcraft.operators import baskets, cleaning, segments
+from tillcraft.plans import basket_jobs
 from tillcraft.schemas import TRANSACTIONS
 from tillcraft.sources import read_table
-from tillcraft.streaming import feed
+from tillcraft.streaming import customers, feed
 
 
-def _row(sale, day, quantity, arrived):
+def _row(sale, day, quantity, arrived, customer=1, product=2, month=3):
     """A made-up sale line."""
-    return (sale, 1, 2, day, "10:00:00", quantity, decimal.Decimal("5.00"), "0%", dt.datetime(2025, 3, arrived))
+    return (sale, customer, product, day, "10:00:00", quantity, decimal.Decimal("5.00"), "0%", dt.datetime(2025, month, arrived))
+
 
+@pytest.fixture
+def arrive(spark, tmp_path):
+    """Adds rows to a feed, runs the sales stream over them and returns its folder."""
+    def run(*rows):
+        spark.createDataFrame(rows, TRANSACTIONS).write.mode("append").parquet(f"{tmp_path}/feed")
+        feed.run_transaction_stream(spark, f"{tmp_path}/feed", f"{tmp_path}/out")
+        return f"{tmp_path}/out"
+    return run
 
-def test_changes_are_current_after_each_run(spark):
-    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
 
-    def arrive(*rows):
-        columns = "transaction_id customer_id product_id date time quantity total_amount_paid discount_applied loaded_at"
-        assert columns.split() == TRANSACTIONS.fieldNames()
-        spark.createDataFrame(rows, TRANSACTIONS).write.mode("append").parquet(f"{run}/feed")
-        feed.run_transaction_stream(spark, f"{run}/feed", f"{run}/out")
-        changes = feed.change_log(spark, f"{run}/out")
-        days = {str(r.sale_date): (r.sales, int(r.revenue)) for r in feed.daily_revenue(changes).collect()}
-        return days, {r.transaction_id for r in feed.quarantine(changes).collect()}
+def test_results_are_current_after_each_run(spark, arrive):
+    def now(out):
+        days = {str(r.sale_date): (r.sales, int(r.revenue)) for r in feed.run_daily_revenue(spark, out).collect()}
+        return days, {r.transaction_id for r in feed.quarantine(spark, out).collect()}
 
-    first = arrive(_row(1, "2025-03-01", 1, 2), _row(2, "2025-03-01", 2, 2), _row(2, "2025-03-01", 2, 2), _row(3, "junk", 1, 2))
+    first = now(arrive(_row(1, "2025-03-01", 1, 2), _row(2, "2025-03-01", 2, 2), _row(2, "2025-03-01", 2, 2), _row(3, "junk", 1, 2)))
     assert first == ({"2025-03-01": (2, 15)}, {3})
     # Restated, repaired and withdrawn sales, and one row older than the version held.
-    second = arrive(_row(1, "2025-03-02", 3, 5), _row(3, "2025-03-02", 1, 5), _row(2, "2025-03-01", 0, 5), _row(1, "2025-03-01", 9, 1))
+    second = now(arrive(_row(1, "2025-03-02", 3, 5), _row(3, "2025-03-02", 1, 5), _row(2, "2025-03-01", 0, 5), _row(1, "2025-03-01", 9, 1)))
     assert second == ({"2025-03-02": (2, 20)}, {2})
 
 
-def test_stream_equals_batch(spark):
-    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    sales = read_table(spark, data_dir("odd"), "transactions")
-    sales.repartition(6, "product_id").write.parquet(f"{run}/feed")
-    assert feed.run_transaction_stream(spark, f"{run}/feed", f"{run}/out", max_files_per_trigger=2) == 3
-    got, want = feed.current_sales(feed.change_log(spark, f"{run}/out")), cleaning.clean_transactions(sales)
-    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+def test_withdrawn_last_purchase_moves_recency_back(spark, arrive):
+    def now(out):
+        return {r.customer_id: (r.recency, r.frequency, int(r.monetary)) for r in customers.run_rfm(spark, out).collect()}
+
+    out = arrive(_row(1, "2025-03-01", 1, 12), _row(2, "2025-03-08", 2, 12), _row(3, "2025-03-10", 1, 12, customer=7))
+    assert now(out) == {1: (2, 2, 15), 7: (0, 1, 5)}
+    # The later purchase is withdrawn; the other customer loses all of theirs.
+    assert now(arrive(_row(2, "2025-03-08", 0, 13), _row(3, "2025-03-10", 0, 13, customer=7))) == {1: (0, 1, 5)}
+    assert now(out) == {1: (0, 1, 5)}
+
+
+def test_pair_changes_by_month(spark, arrive):
+    products = spark.createDataFrame([(2, "Hat", "x"), (3, "Bag", "x"), (4, "Tie", "x")], "product_id long, category string, style_tag string")
+
+    def now(out):
+        customers.run_baskets(spark, out, products)
+        return {tuple(r) for r in customers.pair_changes(spark, out).collect()}
+
+    # Made-up sales of two months in one run; the second month takes a hat back.
+    first = now(arrive(_row(1, "2025-03-01", 1, 2), _row(2, "2025-03-01", 1, 2, product=3), _row(3, "2025-03-01", 1, 2, 7),
+                       _row(4, "2025-03-01", 1, 2, 7, 3), _row(1, "2025-03-01", 0, 2, month=4), _row(5, "2025-04-01", 1, 2, 1, 4, 4)))
+    bag, hat, tie = "Bag (x)", "Hat (x)", "Tie (x)"
+    assert first == {("2025-03", bag, hat, 2, 2), ("2025-04", bag, hat, -1, 1), ("2025-04", bag, tie, 1, 1)}
+    # More of April arrives: the hat is back, and so is the pair with the tie.
+    second = now(arrive(_row(1, "2025-03-01", 1, 3, month=4)))
+    assert second == {("2025-03", bag, hat, 2, 2), ("2025-04", bag, tie, 1, 1), ("2025-04", hat, tie, 1, 1)}
+
+
+def test_streams_equal_batches(spark, tmp_path):
+    root = data_dir("odd")
+    sales, products = read_table(spark, root, "transactions"), read_table(spark, root, "products")
+    sales.repartition(6, "product_id").write.parquet(f"{tmp_path}/feed")
+    out = f"{tmp_path}/out"
+    assert feed.run_transaction_stream(spark, f"{tmp_path}/feed", out, max_files_per_trigger=2) == 3
+    customers.run_baskets(spark, out, products)
+    clean = cleaning.clean_transactions(sales)
+    for got, want in ((feed.current_sales(spark, out), clean), (customers.run_rfm(spark, out), segments.rfm_features(clean)),
+                      (customers.pair_counts(spark, out), baskets.pair_counts(baskets.purchases(clean, products)))):
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert_same_rows(feed.run_daily_revenue(spark, out), duck(root), cleaning_sql())
+    sums = customers.pair_changes(spark, out).groupBy("item_a", "item_b").sum("change").where("`sum(change)` != 0")
+    want = basket_jobs.item_pair_counts(spark, root).select("item_a", "item_b", "customers")
+    assert sums.exceptAll(want).count() == 0 and want.exceptAll(sums).count() == 0
+
+
+def cleaning_sql():
+    from tillcraft.plans.cleaning_jobs import DAILY_SALES_SQL
+    return DAILY_SALES_SQL
+
+
+def test_replayed_epoch_changes_nothing(spark, arrive):
+    out = arrive(_row(1, "2025-03-01", 1, 2))
+    table = feed.sales_table(spark, out)
+    held = table.read().collect()
+    # The same rows again, and an epoch whose changes were written before a stop.
+    table.merge(table.read(), "again")
+    assert table.read().collect() == held
+    rows = feed.write_once(spark.range(3), f"{out}/other", 5)
+    assert feed.write_once(spark.range(9), f"{out}/other", 5).count() == rows.count() == 3

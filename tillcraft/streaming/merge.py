@@ -1,12 +1,10 @@
 """Upsert the sales feed into a clean sales table, one arrival day at a time.
 
-The target is an append-only log of daily batches (each reduced to the
-latest row per transaction_id of that day) plus a merge step that keeps,
-per transaction_id, the row with the latest loaded_at and validates it.
-A replayed day is already committed and is skipped; a day to which sales were
-added since is merged again; a stop after any day resumes after the last
-committed day; order inside a batch is irrelevant
-because the merge is "latest loaded_at wins".
+The target holds the latest row of every sale, keyed by transaction_id, and
+merging keeps the row with the latest loaded_at. A day counts as merged with
+the rows it had; one to which sales were added since is merged again. A stop
+after any day resumes after the last merged day, and merging a day once more
+changes nothing.
 """
 
 from __future__ import annotations
@@ -17,13 +15,20 @@ from pyspark.sql import functions as F
 from tillcraft.functions import utc_day
 from tillcraft.operators import cleaning
 from tillcraft.schemas import TRANSACTIONS
-from tillcraft.streaming.commit_log import CommitLog
+from tillcraft.streaming.keyed_table import KeyedTable, is_complete
 
 
-def pending_days(tx: DataFrame, log: CommitLog) -> dict[str, str]:
+def target_table(spark: SparkSession, target_dir: str) -> KeyedTable:
+    return KeyedTable(spark, f"{target_dir}/sales", TRANSACTIONS, "transaction_id", "loaded_at")
+
+
+def pending_days(tx: DataFrame, target_dir: str) -> dict[str, str]:
     """Arrival days (UTC) in the feed not yet merged as they are now, in day
-    order, each with the name of its batch: the day, its rows and latest arrival."""
-    done = log.committed_batches()
+    order, each with its name: the day, its rows and latest arrival."""
+    spark, path = tx.sparkSession, f"{target_dir}/merged_days"
+    done = set()
+    if is_complete(spark, path):
+        done = {r.name for r in spark.read.schema("name string").parquet(path).collect()}
     days = (tx.groupBy(utc_day("loaded_at").alias("d"))
             .agg(F.count("*").alias("n"), F.unix_micros(F.max("loaded_at")).alias("last"))
             .orderBy("d").collect())
@@ -35,35 +40,21 @@ def merge_batches(spark: SparkSession, tx: DataFrame, target_dir: str,
                   days_per_commit: int = 31, stop_after_commits: int | None = None) -> int:
     """Merge every pending arrival day of ``tx`` into the target, in day order.
 
-    Up to ``days_per_commit`` consecutive days are written by one Spark job,
-    each into its own batch folder, and recorded together. Returns the
-    number of days merged by this call.
+    Up to ``days_per_commit`` consecutive days are merged by one write, as each
+    rewrites the partitions it touches. Returns the number of days merged.
     """
-    log = CommitLog(spark, target_dir)
-    todo = pending_days(tx, log)
-    merged, commits = 0, 0
-    for i in range(0, len(todo), days_per_commit):
-        if stop_after_commits is not None and commits >= stop_after_commits:
-            break
-        group = list(todo)[i:i + days_per_commit]
-        names = F.create_map(*[F.lit(x) for day in group for x in (day, todo[day])])
-        batch = (tx.withColumn("arrival_day", utc_day("loaded_at").cast("string"))
-                 .filter(F.col("arrival_day").isin(group)))
-        per_day = (batch.withColumn("arrival_day", names[F.col("arrival_day")])
-                   .groupBy("arrival_day", "transaction_id")
-                   .agg(F.max_by(F.struct(*[c for c in TRANSACTIONS.fieldNames()
-                                            if c != "transaction_id"]), "loaded_at").alias("_r"))
-                   .select("arrival_day", "transaction_id", "_r.*"))
-        log.append_partitioned(per_day, "arrival_day")
-        merged += len(group)
-        commits += 1
-    return merged
+    target, todo = target_table(spark, target_dir), pending_days(tx, target_dir)
+    groups = [list(todo)[i:i + days_per_commit] for i in range(0, len(todo), days_per_commit)]
+    for days in groups[:stop_after_commits]:
+        target.merge(tx.filter(utc_day("loaded_at").cast("string").isin(days)), todo[days[-1]])
+        names = spark.createDataFrame([(todo[day],) for day in days], "name string")
+        names.coalesce(1).write.mode("append").parquet(f"{target_dir}/merged_days")
+    return sum(map(len, groups[:stop_after_commits]))
 
 
 def merged_latest(spark: SparkSession, target_dir: str) -> DataFrame:
-    """Latest raw row per transaction_id across all committed batches."""
-    rows = CommitLog(spark, target_dir).read(TRANSACTIONS)
-    return cleaning.latest_rows(rows)
+    """The latest raw row per transaction_id."""
+    return target_table(spark, target_dir).read()
 
 
 def merged_target(spark: SparkSession, target_dir: str) -> tuple[DataFrame, DataFrame]:
