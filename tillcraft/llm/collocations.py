@@ -123,7 +123,7 @@ def counting(size: int, bitmap: np.ndarray | None, lot: int):
     return run
 
 
-def count_phrases(texts: DataFrame, size: int, bitmap: np.ndarray | None = None, lot: int = 2_000_000) -> DataFrame:
+def count_phrases(texts: DataFrame, size: int, bitmap: np.ndarray | None = None, lot: int = 500_000) -> DataFrame:
     return (texts.select("lang", "text").mapInArrow(counting(size, bitmap, lot), COUNT_SCHEMA)
             .groupBy("lang", "phrase", "slot").agg(F.sum("a").alias("a")))
 
