@@ -56,7 +56,7 @@ def test_phrases_match_plain_counts(spark, texts, wanted):
 
 def test_long_texts_are_read_in_parts():
     vocabulary = collocations.Vocabulary()
-    text = "One two. three\tfour" * 50
+    text = "One two. Été\tfour" * 50
     whole = np.concatenate(list(vocabulary.numbers(text)))
     for part in (1, 7, 100):
         assert (np.concatenate(list(vocabulary.numbers(text, part))) == whole).all()

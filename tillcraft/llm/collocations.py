@@ -15,7 +15,6 @@ phrases share a bit, one is counted without need; results stay exact.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,10 +28,9 @@ from pyspark.sql import Window
 from tillcraft.llm.common import documents, small_or_plain
 from tillcraft.llm.components import written
 
-BREAKS = ".,;:!?\n\v\f\r"
-TOKEN = re.compile(r"[^ \t.,;:!?\n-\r]+|[.,;:!?\n-\r]")
-GAP = re.compile(r"[ \t.,;:!?\n-\r]")
-LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+# A-Z becomes a-z, a tab a blank, and every mark that ends a piece of text a full stop.
+# In UTF-8 none of these bytes is part of another character.
+PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t,;:!?\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz .........")
 COUNT_SCHEMA = "lang string, phrase string, slot long, a long"
 
 # The bitmap has 2^27 bits (16 MB): one per word, or four per pair of words.
@@ -42,30 +40,22 @@ SCALE = 1_000_000
 
 
 class Vocabulary(dict):
-    """Numbers of words in order of appearance; A-Z counts as a-z.
-
-    The first numbers belong to the marks that end a piece of text.
-    """
+    """Numbers of words in order of appearance. Number 0 is the end of a piece."""
 
     def __init__(self):
-        super().__init__((mark, i) for i, mark in enumerate(BREAKS))
-        self.words = list(BREAKS)
-        self.lowered = dict(self)
-
-    def __missing__(self, word: str) -> int:
-        low = word.translate(LOWER)
-        number = self[word] = self.lowered.setdefault(low, len(self.words))
-        if number == len(self.words):
-            self.words.append(low)
+        super().__init__({b".": 0})
+
+    def __missing__(self, word: bytes) -> int:
+        number = self[word] = len(self)
         return number
 
     def numbers(self, text: str, part: int = 1 << 20) -> Iterator[np.ndarray]:
-        """A text's tokens by number, in parts that divide no word, and a final mark."""
-        start = 0
-        while start < len(text):
-            gap = GAP.search(text, start + part)
-            end = gap.start() if gap else len(text)
-            yield np.fromiter(map(self.__getitem__, TOKEN.findall(text, start, end)), np.int64)
+        """A text's words by number, in parts that divide no word, and a final end."""
+        raw, start = text.encode().translate(PLAIN).replace(b".", b" . "), 0
+        while start < len(raw):
+            end = raw.find(b" ", start + part)
+            end = end if end >= 0 else len(raw)
+            yield np.fromiter(map(self.__getitem__, raw[start:end].split()), np.int64)
             start = end
         yield np.zeros(1, np.int64)
 
@@ -74,37 +64,44 @@ def has_bit(bitmap: np.ndarray, at: np.ndarray) -> np.ndarray:
     return (bitmap[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
 
 
-def count_lot(lang: str, ids: np.ndarray, words: list[str], size: int, bitmap: np.ndarray | None) -> pa.RecordBatch:
+def count_lot(lang: str, ids: np.ndarray, words: list[bytes], size: int, bitmap: np.ndarray | None) -> pa.RecordBatch:
     """Counts of the phrases of ``size`` words in ``ids`` that the bitmap asks for."""
-    used, n = np.unique(ids[ids >= len(BREAKS)], return_counts=True)
-    names = np.zeros(len(words), np.uint64)
-    names[used] = [xxhash.xxh3_64_intdigest(f"{lang}\0{words[i]}".encode()) for i in used.tolist()]
-    slots = (names[used] % np.uint64(BITMAP_BITS)).astype(np.int64)
-    parts = [used]
-    if size > 1:
+    used = np.flatnonzero(np.bincount(ids, minlength=len(words))[1:]) + 1
+    names, prefix = np.zeros(len(words), np.uint64), lang.encode() + b"\0"
+    names[used] = [xxhash.xxh3_64_intdigest(prefix + words[i]) for i in used.tolist()]
+    if size == 1:
+        n = np.bincount(ids, minlength=len(words))[used]
+        parts, slots = [used], (names[used] % np.uint64(BITMAP_BITS)).astype(np.int64)
+    else:
         counted = np.zeros(len(words), bool)
-        counted[used] = has_bit(bitmap, slots) if size == 2 else True
+        counted[used] = has_bit(bitmap, (names[used] % np.uint64(BITMAP_BITS)).astype(np.int64)) if size == 2 else True
         at = np.flatnonzero(counted[ids[:-1]] & counted[ids[1:]])
-        pairs, which, n = np.unique(ids[at] * len(words) + ids[at + 1], return_inverse=True, return_counts=True)
-        first, last = divmod(pairs, len(words))
-        mixed = (names[first] * np.uint64(0x9E3779B97F4A7C15)) ^ names[last]
-        slots = (mixed % np.uint64(BITMAP_BITS // 4)).astype(np.int64)
-        parts = [first, last]
-    if size > 2:
-        known, opens, closes, strong = (has_bit(bitmap, slots * 4 + f) for f in (KNOWN, OPENS, CLOSES, STRONG))
-        follows = np.flatnonzero(at[1:] == at[:-1] + 1)
-        head, tail = which[follows], which[follows + 1]
-        grown = opens[head] & closes[tail] | strong[head] & known[tail] | known[head] & strong[tail]
-        triples, n = np.unique(head[grown] * len(words) + last[tail[grown]], return_counts=True)
-        head, end = divmod(triples, len(words))
-        parts, slots = [first[head], last[head], end], np.zeros(len(triples), np.int64)
-    texts = pa.array(words, pa.string())
+    if size == 2:
+        pairs, n = np.unique(ids[at] * len(words) + ids[at + 1], return_counts=True)
+        parts = list(divmod(pairs, len(words)))
+        slots = pair_slots(names[parts[0]], names[parts[1]])
+    if size == 3:
+        slots = pair_slots(names[ids[at]], names[ids[at + 1]]) * 4
+        known, opens, closes, strong = (has_bit(bitmap, slots + f) for f in (KNOWN, OPENS, CLOSES, STRONG))
+        head = np.flatnonzero(at[1:] == at[:-1] + 1)
+        tail = head + 1
+        first = at[head[opens[head] & closes[tail] | strong[head] & known[tail] | known[head] & strong[tail]]]
+        found, which = np.unique(ids[first] * len(words) + ids[first + 1], return_inverse=True)
+        triples, n = np.unique(which * len(words) + ids[first + 2], return_counts=True)
+        pair, last = divmod(triples, len(words))
+        parts, slots = [*divmod(found[pair], len(words)), last], np.zeros(len(triples), np.int64)
+    texts = pa.array(words, pa.binary()).cast(pa.string())
     phrase = [texts.take(pa.array(part)) for part in parts]
     phrase = pc.binary_join_element_wise(*phrase, " ") if size > 1 else phrase[0]
     return pa.RecordBatch.from_arrays([pa.array([lang] * len(n), pa.string()), phrase, pa.array(slots), pa.array(n)],
                                       ["lang", "phrase", "slot", "a"])
 
 
+def pair_slots(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Places of pairs of words in the bitmap, four bits each."""
+    return (((first * np.uint64(0x9E3779B97F4A7C15)) ^ last) % np.uint64(BITMAP_BITS // 4)).astype(np.int64)
+
+
 def counting(size: int, bitmap: np.ndarray | None, lot: int):
     """For batches of ``lang`` and ``text``: phrase counts, summed up over about ``lot`` words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,16 +113,18 @@ def counting(size: int, bitmap: np.ndarray | None, lot: int):
                     tokens += len(ids)
                 if tokens >= lot:
                     for key, parts in held.items():
-                        yield count_lot(key, np.concatenate(parts), vocabulary.words, size, bitmap)
+                        yield count_lot(key, np.concatenate(parts), list(vocabulary), size, bitmap)
                     vocabulary, held, tokens = Vocabulary(), {}, 0
         for key, parts in held.items():
-            yield count_lot(key, np.concatenate(parts), vocabulary.words, size, bitmap)
+            yield count_lot(key, np.concatenate(parts), list(vocabulary), size, bitmap)
     return run
 
 
 def count_phrases(texts: DataFrame, size: int, bitmap: np.ndarray | None = None, lot: int = 500_000) -> DataFrame:
+    """Counts over all texts. Tasks sum them up lot by lot; most phrases are rare,
+    so summing once more before the shuffle would save next to nothing."""
     return (texts.select("lang", "text").mapInArrow(counting(size, bitmap, lot), COUNT_SCHEMA)
-            .groupBy("lang", "phrase", "slot").agg(F.sum("a").alias("a")))
+            .repartition("lang", "phrase").groupBy("lang", "phrase", "slot").agg(F.sum("a").alias("a")))
 
 
 def bitmap_of(rows: DataFrame, bit: Column) -> np.ndarray:
