@@ -27,6 +27,7 @@ CASES = [
     (S.top_city, S.TOP_CITY_SQL),
     (S.top_persona, S.TOP_PERSONA_SQL),
     (S.city_category_quantity, S.CITY_CATEGORY_QUANTITY_SQL),
+    (S.city_demand_index, S.CITY_DEMAND_INDEX_SQL),
     (S.age_histogram_by_persona, S.AGE_HISTOGRAM_BY_PERSONA_SQL),
     (S.monthly_revenue, S.MONTHLY_REVENUE_SQL),
     (S.discount_by_persona, S.DISCOUNT_BY_PERSONA_SQL),

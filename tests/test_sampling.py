@@ -2,11 +2,16 @@
 
 import datetime as dt
 import math
+from collections import Counter
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import data_dir
+from tillcraft.functions import hashed_uniform
 from tillcraft.operators import sampling as sm
+from tillcraft.operators.frequent import frequent_values
 from tillcraft.plans import synth_jobs as Y
 
 
@@ -91,3 +96,31 @@ def test_synth_jobs_on_odd_tables(spark):
     assert times.filter(~F.col("time_text").rlike(r"^(0[89]|1\d|2[0-3]):[0-5]\d:00$")).count() == 0
     reviews = Y.synth_review_text(spark, root).toPandas()
     assert sorted(reviews.review_id) == list(range(1, len(reviews) + 1))
+
+
+@pytest.mark.parametrize("bins,few", [(4, 1), (4096, 10), (16, 100_000)])
+def test_sample_takes_the_smallest_draws_without_a_sort(spark, bins, few):
+    # Made-up keys, each twice, so that the last place may fall between copies.
+    df = spark.range(3001).select((F.col("id") / 2).cast("long").alias("k"))
+    got = sm.sample_exact(df, "k", 7, 0.35, bins=bins, few=few)
+    drawn = df.select(hashed_uniform(7, "sample", "k").alias("u"), "k").collect()
+    assert sorted(r.k for r in got.collect()) == sorted(k for _, k in sorted(drawn)[:1050])
+    plan = got._jdf.queryExecution().toString()
+    assert "rangepartitioning" not in plan and "ExistingRDD" not in plan
+
+
+def test_sample_of_few_rows(spark):
+    df = spark.range(1).withColumnRenamed("id", "k")
+    assert [sm.sample_exact(df, "k", 1, f).count() for f in (0.0, 0.49, 0.5, 1.0)] == [0, 0, 1, 1]
+    assert sm.sample_exact(df.where("k > 5"), "k", 1).count() == 0
+
+
+def test_frequent_values_stay_within_their_error(spark):
+    values = [int(v) for v in np.random.default_rng(6).zipf(1.3, 20_000)]
+    exact = Counter(map(str, values))
+    rows = spark.createDataFrame([(v,) for v in values] + [(None,)], "v long").repartition(5)
+    for counters in (50, 100_000):
+        got = {r.value: r.n for r in frequent_values(rows, "v", counters).collect()}
+        error = len(values) / counters
+        assert all(exact[v] <= n <= exact[v] + error for v, n in got.items())
+        assert {v for v, n in exact.items() if n > error} <= set(got)

@@ -70,13 +70,43 @@ def top_by_revenue(master: DataFrame, dimension: str) -> DataFrame:
             .orderBy(F.col("revenue").desc(), F.col(dimension).asc()).limit(1))
 
 
+def found_values(rows: DataFrame, column: str, most: int = 1000) -> list:
+    """The values of a column that can become columns; more than ``most`` are refused."""
+    found = [r[0] for r in rows.select(column).where(F.col(column).isNotNull()).distinct().limit(most + 1).collect()]
+    if len(found) > most:
+        raise ValueError(f"{column} has more than {most} values")
+    return sorted(found)
+
+
+def city_demand(master: DataFrame) -> DataFrame:
+    """Units per city and category beside what the sizes of both suggest.
+
+    Every city has a row for every category. ``expected`` is the city's units times
+    the category's share of all units, and ``index`` 1 means as expected.
+    """
+    sold = master.filter(F.col("city").isNotNull()).groupBy("city", "category").agg(F.sum("quantity").alias("units"))
+    categories = found_values(sold, "category")
+    total = sold.select(F.sum("units")).scalar()
+    cities = sold.groupBy("city").agg(F.sum("units").alias("_city"))
+    kinds = sold.groupBy("category").agg(F.sum("units").alias("_category"))
+    all_pairs = cities.withColumn("category", F.explode(F.array(*map(F.lit, categories)).cast("array<string>")))
+    expected = F.col("_city").cast("double") * F.col("_category") / total
+    return (all_pairs.join(kinds, "category").join(sold, ["city", "category"], "left")
+            .select("city", "category", F.coalesce("units", F.lit(0)).cast("bigint").alias("units"),
+                    expected.alias("expected"), (F.coalesce("units", F.lit(0)) / expected).alias("index")))
+
+
 def city_category_quantity(master: DataFrame,
-                           categories: Sequence[str] = DEFAULT_CATEGORIES) -> DataFrame:
+                           categories: Sequence[str] | None = DEFAULT_CATEGORIES) -> DataFrame:
     """Units per city (rows) and category (columns); empty cells are NULL.
 
     One aggregation with a conditional sum per column, so no separate pivot
-    pass is needed and cities with only other spellings keep a row.
+    pass is needed and cities with only other spellings keep a row. Without
+    ``categories`` there is a column for each one that occurs, as stored; where
+    names differ in case only, ``spark.sql.caseSensitive`` must be on to use them.
     """
+    if categories is None:
+        categories = found_values(master.filter(F.col("city").isNotNull()), "category")
     cat, qty = F.col("category"), F.col("quantity")
     return (master.filter(F.col("city").isNotNull()).groupBy("city")
             .agg(*[F.sum(F.when(cat == c, qty)).cast("bigint").alias(c) for c in categories]))

@@ -121,19 +121,41 @@ def dense_ids(df: DataFrame, order_by: Sequence[Column], name: str = "dense_id")
 
 
 def sample_exact(df: DataFrame, key: str, seed: int, fraction: float = 0.35,
-                 salt: str = "sample") -> DataFrame:
+                 salt: str = "sample", bins: int = 4096, few: int = 10_000) -> DataFrame:
     """Exactly round(fraction x n) rows (half up), without replacement.
 
-    Rows are ordered by a hashed uniform (ties by key) and the first ones
-    are kept, so every row is equally likely and the choice depends only on
-    seed and keys.
+    Every row draws a hashed uniform, and those with the smallest draws are kept
+    (ties by key), so each is equally likely and the choice depends only on seed
+    and keys. No rows are sorted or kept for that: draws are counted per bin, the
+    bin in which the last place lies is divided further until it holds a ``few``
+    rows, and these give the draw up to which rows pass.
     """
-    n = df.select(F.count("*")).scalar()
-    # Decimal, as a double puts some exact halves just below one.
-    target = F.floor(n * F.lit(Decimal(str(fraction))) + F.lit(Decimal("0.5")))
-    ranked = dense_ids(df.withColumn("_u", hashed_uniform(seed, salt, key)),
-                       [F.col("_u"), F.col(key)], name="_rank")
-    return ranked.filter(F.col("_rank") <= target).drop("_u", "_rank")
+    drawn = df.withColumn("_u", hashed_uniform(seed, salt, key))
+    low, width, wanted = 0.0, 1.0, None
+    while True:
+        inside = (F.col("_u") >= low) & (F.col("_u") < low + width)
+        bin_of = F.floor((F.col("_u") - low) / (width / bins))
+        counts = {r.bin: r.n for r in drawn.where(inside).groupBy(bin_of.alias("bin")).agg(F.count("*").alias("n")).collect()}
+        if wanted is None:
+            wanted = int((sum(counts.values()) * Decimal(str(fraction)) + Decimal("0.5")) // 1)
+            if wanted == 0:
+                return df.limit(0)
+        if sum(counts.values()) <= few or width < 1e-12:
+            break
+        for b in sorted(counts):
+            if counts[b] >= wanted:
+                break
+            wanted -= counts[b]
+        # Bin edges are powers of two apart, so that no draw falls between two bins.
+        low, width = low + b * (width / bins), width / bins
+    here = F.struct(F.col("_u").alias("u"), F.col(key).alias("k"))
+    last = drawn.where(inside).select(here.alias("at")).orderBy("at").limit(wanted).agg(F.max("at")).first()[0]
+    cut = F.struct(F.lit(last.u).alias("u"), F.lit(last.k).cast(df.schema[key].dataType).alias("k"))
+    # Rows that share draw and key are copies; only as many pass as are wanted.
+    before, copies = drawn.where(inside).agg(F.count_if(here < cut), F.count_if(here == cut)).first()
+    if before + copies == wanted:
+        return drawn.where(here <= cut).drop("_u")
+    return drawn.where(here < cut).unionByName(drawn.where(here == cut).limit(wanted - before)).drop("_u")
 
 
 def with_weighted_date(df: DataFrame, key: str, seed: int, salt: str, start: dt.date,

@@ -8,7 +8,7 @@ from tillcraft.operators import sales
 from tillcraft.plans.cleaning_jobs import table_counts
 from tillcraft.plans.common import joined_sales, table, valid_sales
 from tillcraft.plans.oracle_base import with_joined, with_valid
-from tillcraft.session import new_run_dir
+from tillcraft.session import new_run_dir, saved
 
 
 def sales_master(spark: SparkSession, root: str) -> DataFrame:
@@ -51,6 +51,22 @@ def city_category_quantity(spark: SparkSession, root: str) -> DataFrame:
     return sales.city_category_quantity(joined_sales(spark, root))
 
 
+def city_demand_index(spark: SparkSession, root: str) -> DataFrame:
+    """What each city buys against what its size suggests, for every category found.
+
+    Also writes the units as a matrix with one column per category as stored.
+    """
+    master = saved(joined_sales(spark, root).select("city", "category", "quantity"), "city_demand_sales")
+    # Categories may differ in case only.
+    before = spark.conf.get("spark.sql.caseSensitive")
+    spark.conf.set("spark.sql.caseSensitive", "true")
+    try:
+        saved(sales.city_category_quantity(master, None), "city_demand_matrix")
+    finally:
+        spark.conf.set("spark.sql.caseSensitive", before)
+    return sales.city_demand(master)
+
+
 def age_histogram_by_persona(spark: SparkSession, root: str) -> DataFrame:
     """Shoppers per persona and one of twenty shared age bins."""
     return sales.age_histogram(table(spark, root, "shoppers"))
@@ -224,3 +240,12 @@ EDA_REPORT_SQL = with_joined(_HEADLINE.format(
         ORDER BY sum(revenue) DESC, persona LIMIT 1) AS top_persona"""))
 
 BUSINESS_OVERVIEW_SQL = with_joined(_HEADLINE.format(items="", persona=""))
+
+CITY_DEMAND_INDEX_SQL = with_joined("""
+, sold AS (SELECT city, category, sum(quantity) AS units FROM master WHERE city IS NOT NULL GROUP BY ALL),
+cities AS (SELECT city, sum(units) AS c FROM sold GROUP BY 1),
+kinds AS (SELECT category, sum(units) AS k FROM sold GROUP BY 1)
+SELECT city, category, CAST(coalesce(units, 0) AS BIGINT) AS units,
+       c::DOUBLE * k / (SELECT sum(units) FROM sold) AS expected,
+       coalesce(units, 0) / (c::DOUBLE * k / (SELECT sum(units) FROM sold)) AS index
+FROM cities CROSS JOIN kinds LEFT JOIN sold USING (city, category)""")
