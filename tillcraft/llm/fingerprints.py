@@ -101,10 +101,13 @@ def add_fingerprints(docs: DataFrame, texts: dict[str, str], lexicon: Lexicon) -
     kept = [c for c in docs.columns if c not in texts]
 
     def make():
-        return lambda *columns: {
-            **dict(zip(kept, columns)),
-            **{name: [lexicon.fingerprint(t) for t in column]
-               for name, column in zip(texts.values(), columns[len(kept):])}}
+        def run(*columns) -> dict:
+            # Columns may share texts, such as those of neighbouring rows.
+            different = dict.fromkeys(text for column in columns[len(kept):] for text in column)
+            found = {text: lexicon.fingerprint(text) for text in different}
+            return dict(zip(kept, columns)) | {
+                name: [found[text] for text in column] for name, column in zip(texts.values(), columns[len(kept):])}
+        return run
 
     schema = ", ".join([*(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in kept),
                         *(f"`{name}` string" for name in texts.values())])
