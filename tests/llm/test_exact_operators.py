@@ -44,6 +44,28 @@ def test_jaccard_join_links_longer_texts_across_blocks(make_docs):
     assert {component for _, component in got.values()} == {1}
 
 
+def test_regions_hold_every_link_and_part_texts_that_share_little():
+    import pyarrow as pa
+    draw = np.random.default_rng(5)
+    new = lambda n: draw.integers(0, 1 << 63, n).astype(np.uint64)
+    common, sets = new(3), []
+    for _ in range(30):  # three shared shingles in each, and two edited copies
+        base = np.concatenate([common, new(int(draw.integers(40, 90)))])
+        sets += [np.unique(s) for s in (base, np.append(base[:-6], new(5)), np.append(base[:-3], new(9)))]
+    sets.sort(key=len)
+    rows = {"group": [1] * 90, "doc_id": range(90), "n_shingles": [len(s) for s in sets],
+            "bits": [similarity.parity_bits(s) for s in sets]}
+    table = pa.table({k: list(v) for k, v in rows.items()})
+    found = list(range(90))
+    for batch in similarity.near_pivots(75)(iter(table.to_batches(max_chunksize=7))):
+        for a, b in zip(*(c.to_pylist() for c in batch.columns)):
+            found = [found[b] if f == found[a] else f for f in found]
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets):
+            assert found[i] == found[j] or 4 * len(np.intersect1d(a, b)) < 3 * len(np.union1d(a, b))
+    assert len(set(found)) >= 28
+
+
 def test_jaccard_join_of_no_rows(make_docs):
     assert similarity.join_similar(make_docs([(1, "a")]).where("false")).count() == 0
 

@@ -5,15 +5,18 @@ Jaccard distance is a metric, which the join uses at three levels:
 1. Single shingles are the first pivots. Two sets at similarity ``s`` or more
    differ in so few shingles that the first one they share, in any common order,
    is among the first ``n - ceil(s * n) + 1`` of either, and still earlier in the
-   smaller set. Every document goes to the regions of its own first ones, rarest
-   first, so that passages that many documents share make no regions. In a
-   region, sizes in order, a document only meets smaller ones that hold the
-   pivot early enough and are not too small.
-2. Regions with a document in common merge. Each has one document as its pivot;
-   whatever lies within the linking distance of it is linked at once.
-3. Only documents outside that ball are still compared, with those whose
-   distance from the pivot differs by no more than the linking distance (the
-   triangle inequality). Large regions are cut into blocks for this.
+   smaller set. Every document goes to the groups of its own first ones, rarest
+   first, so that passages that many documents share make no groups.
+2. Inside a group, documents are pivots, and each draws the ones near it into
+   its region. Parity bitmaps of the sets stand for them: they never differ in
+   more bits than the sets do in shingles. A document outside a region joins it
+   too if, by the triangle inequality, it may still link with a member. Texts
+   that merely share a shingle stay apart, so regions do not grow with the corpus.
+3. Regions with a document in common merge, and only their members' sets are
+   compared. Whatever lies within the linking distance of a region's pivot is
+   linked at once; the rest only meets documents whose distance from the pivot
+   differs by no more than the linking distance. Large regions are cut into
+   blocks for this.
 """
 
 from __future__ import annotations
@@ -96,6 +99,63 @@ def first_shingles(shingles: np.ndarray, frequencies: np.ndarray, percent: int)
     return shingles[order[:count]]
 
 
+def parity_bits(shingles: np.ndarray) -> bytes:
+    """Whether an odd number of shingles falls on each bit of a bitmap.
+
+    Two to four bits per shingle, a power of two in all; see ``fold_bits``.
+    """
+    size = max(64, 1 << int(2 * len(shingles)).bit_length())
+    odd = np.bincount((shingles & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
+def fold_bits(bits: int, size: int, wanted: int) -> int:
+    """The bitmap of ``size`` bits as one of ``wanted`` bits, a smaller power of two."""
+    while size > wanted:
+        size //= 2
+        bits = (bits >> size) ^ (bits & ((1 << size) - 1))
+    return bits
+
+
+def near_pivots(percent: int):
+    """For documents sorted by group and size: the regions of pivots each may belong to.
+
+    Linked sets of ``a`` and ``b`` shingles differ in ``slack * (a + b)`` at
+    most. A region knows its pivot, how far its members lie from it and the size
+    of the largest, so a group of any size takes no more memory than its pivots.
+    """
+    slack = (100 - percent) / (100 + percent)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, regions = None, []
+        for batch in batches:
+            a, b = [], []
+            for key, doc, size, raw in zip(*(c.to_pylist() for c in batch.columns)):
+                if key != group:
+                    group, regions = key, []
+                own, width = int.from_bytes(raw, "little"), 8 * len(raw)
+                folded, at, home, kept = own, width, False, []
+                for region in regions:
+                    pivot, bits, bits_width, first, reach, largest = region
+                    if 100 * largest < percent * size:
+                        continue  # all that follow are too large as well
+                    kept.append(region)
+                    if at != bits_width:
+                        folded, at = fold_bits(own, width, bits_width), bits_width
+                    far = (folded ^ bits).bit_count()
+                    if far <= reach + slack * (size + largest):
+                        a.append(doc)
+                        b.append(pivot)
+                        if not home and far <= slack * (size + first):
+                            home = True
+                            region[4:] = max(reach, far), size
+                if not home:
+                    kept.append([doc, own, width, size, 0, size])
+                regions = kept
+            yield pa.RecordBatch.from_pydict({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+    return run
+
+
 def linked(common: np.ndarray, size: int, sizes: np.ndarray, percent: int) -> np.ndarray:
     """Whether sets with so many common shingles reach the similarity."""
     return 100 * common >= percent * (size + sizes - common)
@@ -164,23 +224,32 @@ def join_similar(docs: DataFrame, percent: int = 75, words: int = 5, block: int
             sets = [shingle_set(t, words) for t in texts]
             return {"doc_id": ids, "n_shingles": [len(s) for s in sets],
                     "same": [xxhash.xxh3_128_digest(s.tobytes()) for s in sets],
+                    "bits": [parity_bits(s) for s in sets],
                     "first": [first_shingles(s, frequencies, percent).view(np.int64) if len(s) else None
                               for s in sets]}
         return work
 
     sets = written(map_documents(docs, ["doc_id", "text"],
-                                 "doc_id long, n_shingles long, same binary, first array<long>", make_first),
+                                 "doc_id long, n_shingles long, same binary, bits binary, first array<long>", make_first),
                    "shingles")
     # Equal sets are one node from here on, the smallest id.
     nodes = sets.where("n_shingles > 0").groupBy("same").agg(F.min("doc_id").alias("id"))
     firsts = sets.join(small_or_plain(nodes.select("id")), sets.doc_id == F.col("id"), "left_semi")
-    early = F.col("n_shingles") - F.ceil(2 * percent * F.col("n_shingles") / (100 + percent)) + 1
-    entries = firsts.select("doc_id", "n_shingles", early.alias("early"), F.posexplode("first").alias("at", "pivot"))
-    smaller = Window.partitionBy("pivot").orderBy("n_shingles", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
-    holder = F.last(F.when(F.col("at") < F.col("early"), F.struct("n_shingles", "doc_id")), ignorenulls=True).over(smaller)
-    edges = written(entries.withColumn("met", holder)
-                    .where(100 * F.col("met.n_shingles") >= percent * F.col("n_shingles"))
-                    .select(F.col("doc_id").alias("a"), F.col("met.doc_id").alias("b")).distinct(), "regions")
+    first_size = F.col("n_shingles") - F.ceil(2 * percent * F.col("n_shingles") / (100 + percent)) + 1
+    entries = (firsts.select("doc_id", "n_shingles", first_size.alias("first_size"), F.posexplode("first").alias("at", "pivot"))
+               .select("pivot", "doc_id", "n_shingles", (F.col("at") < F.col("first_size")).alias("early")))
+    # Whoever has no partner of fitting size next to it leaves; groups of the same documents count once.
+    by_size = Window.partitionBy("pivot").orderBy("n_shingles", "doc_id")
+    smaller = F.last(F.when(F.col("early"), F.col("n_shingles")), ignorenulls=True).over(
+        by_size.rowsBetween(Window.unboundedPreceding, -1))
+    fits = lambda small, large: F.coalesce(100 * small >= percent * large, F.lit(False))
+    groups = (entries.withColumns({"smaller": smaller, "larger": F.lead("n_shingles").over(by_size)})
+              .where(fits(F.col("smaller"), F.col("n_shingles")) | (F.col("early") & fits(F.col("n_shingles"), F.col("larger"))))
+              .select(F.bit_xor(F.xxhash64("doc_id")).over(Window.partitionBy("pivot")).alias("group"), "doc_id").distinct())
+    edges = written(groups.join(sets.select("doc_id", "n_shingles", "bits"), "doc_id")
+                    .select("group", "doc_id", "n_shingles", "bits")
+                    .repartition("group").sortWithinPartitions("group", "n_shingles", "doc_id")
+                    .mapInArrow(near_pivots(percent), "a long, b long").distinct(), "regions")
     regions = written(connected_components(edges).withColumnRenamed("component", "region"), "regions")
 
     def make_sets():
