@@ -56,14 +56,15 @@ def test_regions_hold_every_link_and_part_texts_that_share_little():
     rows = {"group": [1] * 90, "doc_id": range(90), "n_shingles": [len(s) for s in sets],
             "bits": [similarity.parity_bits(s) for s in sets]}
     table = pa.table({k: list(v) for k, v in rows.items()})
-    found = list(range(90))
+    found, links = list(range(90)), 0
     for batch in similarity.near_pivots(75)(iter(table.to_batches(max_chunksize=7))):
+        links += batch.num_rows
         for a, b in zip(*(c.to_pylist() for c in batch.columns)):
             found = [found[b] if f == found[a] else f for f in found]
     for i, a in enumerate(sets):
         for j, b in enumerate(sets):
             assert found[i] == found[j] or 4 * len(np.intersect1d(a, b)) < 3 * len(np.union1d(a, b))
-    assert len(set(found)) >= 28
+    assert len(set(found)) >= 28 and links == 90 - len(set(found))
 
 
 def test_jaccard_join_of_no_rows(make_docs):

@@ -123,20 +123,22 @@ def near_pivots(percent: int):
     Linked sets of ``a`` and ``b`` shingles differ in ``slack * (a + b)`` at
     most. A region knows its pivot, how far its members lie from it and the size
     of the largest, so a group of any size takes no more memory than its pivots.
+    A document names one pivot of those already connected, so that there are at
+    most as many links as documents and pivots.
     """
     slack = (100 - percent) / (100 + percent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group, regions = None, []
         for batch in batches:
-            a, b = [], []
+            links = set()
             for key, doc, size, raw in zip(*(c.to_pylist() for c in batch.columns)):
                 if key != group:
                     group, regions = key, []
                 own, width = int.from_bytes(raw, "little"), 8 * len(raw)
-                folded, at, home, kept = own, width, False, []
+                folded, at, home, kept, met = own, width, False, [], set()
                 for region in regions:
-                    pivot, bits, bits_width, first, reach, largest = region
+                    bits, bits_width, first, reach, largest = region[1:]
                     if 100 * largest < percent * size:
                         continue  # all that follow are too large as well
                     kept.append(region)
@@ -144,14 +146,20 @@ def near_pivots(percent: int):
                         folded, at = fold_bits(own, width, bits_width), bits_width
                     far = (folded ^ bits).bit_count()
                     if far <= reach + slack * (size + largest):
-                        a.append(doc)
-                        b.append(pivot)
+                        met.add(region[0])
                         if not home and far <= slack * (size + first):
                             home = True
                             region[4:] = max(reach, far), size
+                links.update((doc, name) for name in met)
+                name = min(met, default=doc)
+                if len(met) > 1:
+                    for region in kept:
+                        if region[0] in met:
+                            region[0] = name
                 if not home:
-                    kept.append([doc, own, width, size, 0, size])
+                    kept.append([name, own, width, size, 0, size])
                 regions = kept
+            a, b = zip(*links) if links else ((), ())
             yield pa.RecordBatch.from_pydict({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
     return run
 
@@ -267,14 +275,14 @@ def join_similar(docs: DataFrame, percent: int = 75, words: int = 5, block: int
         F.count("*").alias("documents"),
         F.ceil(F.count("*") / block).cast("int").alias("targets"),
         F.ceil(F.count_if(~F.col("near")) / block).cast("int").alias("queries")).where("queries > 0 and documents > 2").drop("documents")
-    parts = placed.join(blocks, "region")
+    parts = placed.join(small_or_plain(written(blocks, "blocks")), "region")
     spread = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     own = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
     tasks = (parts.select("*", own("targets").alias("t"), spread("queries").alias("q"), F.lit(False).alias("query"))
              .unionByName(parts.where("not near")
                           .select("*", own("queries").alias("q"), spread("targets").alias("t"), F.lit(True).alias("query"))))
     found = (tasks.select("region", "q", "t", "id", "shingles", "near", "distance", "query")
-             .groupBy("region", "q", "t").applyInPandas(block_links(percent), "a long, b long"))
+             .repartition("region", "q", "t").groupBy("region", "q", "t").applyInPandas(block_links(percent), "a long, b long"))
     links = placed.where("near and id != region").select(F.col("id").alias("a"), F.col("region").alias("b"))
     joined = connected_components(written(links.unionByName(found), "links"))
     classes = nodes.join(joined, "id", "left").select("same", F.coalesce("component", "id").alias("component_id"))
