@@ -24,6 +24,8 @@ from tillcraft.llm.components import written
 from tillcraft.sources import read_table
 
 STRETCH = 50
+# Words that agree in so many first letters are looked up by the same task.
+STEM = 4
 
 
 def words_of(text: str) -> Column:
@@ -33,16 +35,21 @@ def words_of(text: str) -> Column:
     return F.array_remove(F.array_distinct(found), "")
 
 
+def start_of(size: int | str) -> Column:
+    """Hash of the first ``size`` letters of ``word``; its end counts as one."""
+    return F.expr(f"xxhash64(substring(concat(word, '$'), 1, {size}))")
+
+
 def with_beginnings(words: DataFrame) -> DataFrame:
     """Each row of ``words`` once per beginning of its ``word``.
 
     ``beginning`` and ``parent``, the same less its last letter, are hashes, so
     that long words take no more room than their letters. A word's end counts
-    as a letter, written ``$``.
+    as a letter, written ``$``. ``stem`` is the beginning's own, of four letters at most.
     """
-    start = lambda size: F.expr(f"xxhash64(substring(concat(word, '$'), 1, {size}))")
     return (words.select("*", F.explode(F.sequence(F.lit(1), F.length("word") + 1)).alias("size"))
-            .withColumns({"beginning": start("size"), "parent": start("size - 1")}).drop("size"))
+            .withColumns({"beginning": start_of("size"), "parent": start_of("size - 1"),
+                          "stem": start_of(f"least(size, {STEM})")}).drop("size"))
 
 
 def beginning_counts(labelled: DataFrame) -> DataFrame:
@@ -54,13 +61,13 @@ def beginning_counts(labelled: DataFrame) -> DataFrame:
     each = (labelled.select("toxic", F.explode(words_of("text")).alias("word"))
             .groupBy("word").agg(F.sum("toxic").alias("toxic"),
                                  F.sum(1 - F.col("toxic")).alias("ordinary")))
-    return (with_beginnings(each).groupBy("beginning", "parent")
+    return (with_beginnings(each).groupBy("stem", "beginning", "parent")
             .agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"),
                  F.count("*").alias("kinds")))
 
 
 def log_ratios(counts: DataFrame, discount: float = 0.75, shared_mass: float = 30.0) -> DataFrame:
-    """``beginning`` and ``ratio``: what its last letter adds to the
+    """``stem``, ``beginning`` and ``ratio``: what its last letter adds to the
     log-likelihood ratio, toxic to ordinary, of each beginning in ``counts``.
 
     ``shared_mass`` counts of every beginning go to the shared distribution
@@ -80,7 +87,7 @@ def log_ratios(counts: DataFrame, discount: float = 0.75, shared_mass: float = 3
     chance = [F.col(f"{c}_own") + F.greatest(1 - F.sum(f"{c}_own").over(siblings), F.lit(1e-9)) * shared
               for c in classes]
     return (counts.join(above, "parent").withColumns(own)
-            .select("beginning", F.log(chance[0] / chance[1]).alias("ratio")))
+            .select("stem", "beginning", F.log(chance[0] / chance[1]).alias("ratio")))
 
 
 def word_weights(docs: DataFrame, ratios: DataFrame, noise: float = 1.0, most: float = 4.0) -> DataFrame:
@@ -89,10 +96,27 @@ def word_weights(docs: DataFrame, ratios: DataFrame, noise: float = 1.0, most: f
     A word's ratio is that of its longest known beginning. Words whose ratio is
     under ``noise`` are left out: the many that say nothing would otherwise
     drown the few that do. Ratios over ``most`` count as ``most``.
+
+    The ratios of a stem's own beginnings are summed once per stem. Words and
+    longer beginnings then meet where their stem is, so that only words travel,
+    not each of their beginnings.
     """
-    words = docs.select(F.explode(words_of("text")).alias("word")).distinct()
-    return (with_beginnings(words).select(F.xxhash64("word").alias("word"), "beginning")
-            .join(ratios, "beginning").groupBy("word").agg(F.sum("ratio").alias("ratio"))
+    words = written(docs.select(F.explode(words_of("text")).alias("word")).distinct(), "words")
+    stems = words.select(F.expr(f"substring(concat(word, '$'), 1, {STEM})").alias("word")).distinct()
+    starts = F.expr("explode(transform(sequence(1, length(word)), n -> xxhash64(substring(word, 1, n))))")
+    base = (stems.select(F.xxhash64("word").alias("stem"), starts.alias("beginning"))
+            .join(ratios.select("beginning", "ratio"), "beginning").groupBy("stem").agg(F.sum("ratio").alias("ratio")))
+    known = (ratios.where("beginning != stem").select("stem", "beginning", "ratio")
+             .unionByName(base.select("stem", F.col("stem").alias("beginning"), "ratio")))
+    together = (words.select(start_of(STEM).alias("stem"), "word")
+                .unionByName(known, allowMissingColumns=True).repartition("stem"))
+    size = F.length("word") + 1
+    sizes = F.when(F.col("word").isNull(), F.array(F.lit(0))).otherwise(F.sequence(F.least(F.lit(STEM), size), size))
+    return (together.withColumn("size", F.explode(sizes))
+            .select("stem", F.xxhash64("word").alias("word"), F.col("word").isNotNull().alias("asks"), "ratio",
+                    F.coalesce("beginning", start_of("size")).alias("beginning"))
+            .withColumn("ratio", F.max("ratio").over(Window.partitionBy("stem", "beginning")))
+            .where("asks").groupBy("stem", "word").agg(F.sum("ratio").alias("ratio"))
             .where(F.col("ratio") > noise).select("word", F.least("ratio", F.lit(most)).alias("weight")))
 
 
