@@ -7,7 +7,6 @@ columns of ``documents``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillcraft.llm.common import documents, small_or_plain
 from tillcraft.llm.components import written
@@ -48,7 +47,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents' tokens in sequences of 1024, one row per piece."""
-    return pack_documents(docs.where(F.col("doc_id").isNotNull()), tokenizer_dir())
+    return pack_documents(docs, tokenizer_dir())
 
 
 STAGES = [

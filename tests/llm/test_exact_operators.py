@@ -1,6 +1,7 @@
 """Operators with an exact answer, against plain versions over small rows."""
 
 import hashlib
+import re
 import zlib
 
 import numpy as np
@@ -135,6 +136,26 @@ def test_packer_keeps_all_limits_without_cutting():
         assert sum(p[2] for p in own) <= 100 and len(own) <= 3 and sum(p[5] for p in own) <= 40
 
 
+def test_packing_of_turns_keeps_the_limit_on_loss(spark):
+    # Made-up chats: only the answers bear loss.
+    turns = lambda i: [{"text": f"ask {i} " * (i % 7), "loss": False}, {"text": "reply now " * (i % 5), "loss": True}]
+    rows = [(i, turns(i)) for i in range(60)] + [(60, None), (61, []), (62, [{"text": None, "loss": True}])]
+    chats = spark.createDataFrame(rows, "doc_id long, turns array<struct<text: string, loss: boolean>>").coalesce(2)
+    folder = tokens.tokenizer_dir()
+    encode = tokens.load_encoder(folder)
+    for cut in (True, False):
+        placed = packing.pack_documents(chats, folder, 64, 5, 16, turns="turns", cut=cut).collect()
+        for i, said in rows:
+            parts = [(len(encode(t["text"] or "")), t["loss"]) for t in said or []]
+            own = [p for p in placed if p.doc_id == i]
+            assert sum(p.length for p in own) == sum(n for n, _ in parts) + 1 and (cut or len(own) == 1)
+            loss = sum(n for n, bears in parts if bears)
+            assert sum(p.loss_tokens for p in own) == loss + (loss > 0)
+        for s in {p.sequence_id for p in placed}:
+            own = [p for p in placed if p.sequence_id == s]
+            assert sum(p.length for p in own) <= 64 and len(own) <= 5 and sum(p.loss_tokens for p in own) <= 16
+
+
 def test_encoder_gives_the_ids_of_the_tokenizer_file():
     import os
 
@@ -156,6 +177,45 @@ def test_containment_finds_items_in_long_texts(spark, make_docs, odd_texts):
     assert got == {(50, 1), (50, 2)}
 
 
+def plain_shingles(text, size):
+    words = re.findall(r"[^\W_]+", (text or "").lower())
+    return {tuple(words[i:i + size]) for i in range(len(words) - size + 1)}
+
+
+def test_containment_matches_all_pairs(spark, make_docs):
+    # Made-up texts of few words, so that items of all sizes occur in part.
+    draw = np.random.default_rng(8)
+    text = lambda n: " ".join(f"w{x}" for x in draw.integers(0, 6, n))
+    base = text(400).split()
+    docs = [(i, " ".join(base[5 * i:5 * i + int(draw.integers(0, 60))])) for i in range(40)] + [(50, None), (51, "")]
+    items = [(i, " ".join(base[9 * i:9 * i + 1 + i % 14]) + (" new" if i % 3 == 0 else "")) for i in range(30)] + [(90, None), (91, "")]
+    found = contamination.find_contained(make_docs(docs), spark.createDataFrame(items, "item_id long, text string"))
+    wanted = set()
+    for j, item in items:
+        size = min(5, len((item or "").split()))
+        own = plain_shingles(item, size) if size else set()
+        for i, doc in docs:
+            shared = len(own & plain_shingles(doc, size)) if own else 0
+            if shared and shared >= 0.75 * len(own):
+                wanted.add((i, j, len(own), shared))
+    assert {(r.doc_id, r.item_id, r.n_shingles, r.n_shared) for r in found.collect()} == wanted
+    assert any(n == 1 for _, _, n, _ in wanted) and any(n > 5 for _, _, n, _ in wanted)
+
+
+def test_base_spans_equal_those_of_plain_patterns(make_docs):
+    # Made-up credentials, also side by side, too short, and after wide characters.
+    texts = [(1, 'é🎈 Password = "abcdefghijkl" api_key:short1 API-KEY=no token=\'A1b2C3d4E5f6G7h8\''),
+             (2, "AKIA" + "A" * 14 + " AKIA123 xAKIA" + "Z9" * 10 + " deadbeefdeadbeef0 deadbeef"),
+             (3, "secret: token=0123456789abcdef0123 passwd=" + "a" * 40), (4, None), (5, "")]
+    patterns = {"assign": r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+                "access": r"AKIA[A-Z0-9]+", "hex": r"[0-9a-f]+"}
+    least = {"assign": lambda m: len(m[2]) >= 12, "access": lambda m: len(m[0]) >= 18, "hex": lambda m: len(m[0]) >= 16}
+    wanted = {(i, kind, m.start(), m.end()) for i, text in texts for kind, pattern in patterns.items()
+              for m in re.finditer(pattern, text or "") if least[kind](m)}
+    found = secret_scan.find_candidates(secret_scan.with_places(make_docs(texts))).where("kind != 'opaque'").collect()
+    assert {(r.doc_id, r.kind, r.start, r.end) for r in found} == wanted and len(found) == len(wanted) >= 7
+
+
 def test_secrets_are_told_apart_by_owner(make_docs, odd_texts):
     # Made-up credentials.
     own, common = "Zx81kQ0p77LmNv24TtRs", "aaaabbbb11112222cccc"

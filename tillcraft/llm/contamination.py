@@ -9,30 +9,41 @@ them. Documents that meet a sketch are then checked on all shingles.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from tillcraft.llm.common import documents, small_or_plain
+from tillcraft.llm.components import written
 from tillcraft.sources import read_table
 
 WORDS = 5
 NOT_WORD = r"[^\p{L}\p{N}]+"
 
 
-def shingle_rows(texts: DataFrame, key: str) -> DataFrame:
+def words_of(text: str) -> Column:
+    """Runs of letters and digits in column ``text``, in lower case."""
+    return F.filter(F.split(F.lower(text), NOT_WORD), lambda w: w != "")
+
+
+def shingle_rows(texts: DataFrame, key: str, shorter: Sequence[int] = ()) -> DataFrame:
     """``key`` and ``shingle``, the hash of each run of five words in ``text``.
 
-    Words are runs of letters and digits in lower case. A text of fewer words
-    is one shingle; one without words has none.
+    A text of fewer words is one shingle; one without words has none. Runs of
+    the sizes in ``shorter`` are shingles too.
     """
-    words = F.filter(F.split(F.lower("text"), NOT_WORD), lambda w: w != "")
     runs = F.arrays_zip(F.col("w").alias("w1"), *[F.slice("w", k, F.greatest(F.size("w") - k + 1, F.lit(0))).alias(f"w{k}")
                                                   for k in range(2, WORDS + 1)])
-    return (texts.where("text is not null").select(key, words.alias("w"))
-            .select(key, (F.size("w") < WORDS).alias("short"), F.posexplode(runs).alias("at", "run"))
-            .where("run.w5 is not null or (short and at = 0)")
-            .select(key, F.xxhash64(*[f"run.w{k}" for k in range(1, WORDS + 1)]).alias("shingle")))
+    placed = (texts.where("text is not null").select(key, words_of("text").alias("w"))
+              .select(key, (F.size("w") < WORDS).alias("short"), F.posexplode(runs).alias("at", "run")))
+    first = lambda size: F.xxhash64(*[f"run.w{k}" for k in range(1, size + 1)])
+    whole = F.when(F.expr("run.w5 is not null or (short and at = 0)"), first(WORDS))
+    if not shorter:
+        return placed.select(key, whole.alias("shingle")).where("shingle is not null")
+    sizes = [F.when(F.col(f"run.w{size}").isNotNull(), first(size)) for size in shorter]
+    return placed.select(key, F.explode(F.array_compact(F.array(whole, *sizes))).alias("shingle"))
 
 
 def item_sketches(items: DataFrame, containment: float) -> DataFrame:
@@ -52,15 +63,18 @@ def find_contained(docs: DataFrame, items: DataFrame, containment: float = 0.75)
 
     ``docs`` has ``doc_id`` and ``text``, ``items`` has ``item_id`` and
     ``text``. Returns ``doc_id``, ``item_id``, the item's ``n_shingles``, how
-    many of them the document has (``n_shared``) and their ratio. Rows with a
-    null id or text, and items without words, match nothing.
+    many of them the document has (``n_shared``) and their ratio. An item of
+    fewer than five words is found where its words follow one another. Rows
+    with a null id or text, and items without words, match nothing.
     """
     docs = docs.where("doc_id is not null").select("doc_id", "text")
+    sizes = items.select(F.size(words_of("text")).alias("n")).where(F.col("n").between(1, WORDS - 1)).distinct()
+    shorter = sorted(r.n for r in sizes.collect())
     shingles = shingle_rows(items.where("item_id is not null"), "item_id").distinct()
     sized = shingles.withColumn("n", F.count("*").over(Window.partitionBy("item_id"))).persist()
     sketches = small_or_plain(item_sketches(sized, containment))
-    met = shingle_rows(docs, "doc_id").join(sketches, "shingle").select("doc_id").distinct()
-    held = (shingle_rows(docs.join(small_or_plain(met), "doc_id", "left_semi"), "doc_id")
+    met = written(shingle_rows(docs, "doc_id", shorter).join(sketches, "shingle").select("doc_id").distinct(), "met")
+    held = (shingle_rows(docs.join(small_or_plain(met), "doc_id", "left_semi"), "doc_id", shorter)
             .join(small_or_plain(sized), "shingle").distinct())
     return (held.groupBy("doc_id", "item_id").agg(F.first("n").alias("n_shingles"), F.count("*").alias("n_shared"))
             .withColumn("containment", F.col("n_shared") / F.col("n_shingles"))

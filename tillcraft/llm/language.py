@@ -7,8 +7,6 @@ language probabilities. The network is trained in numpy on labelled text.
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +14,6 @@ from pyspark.sql import functions as F
 from tillcraft.llm.common import bounded_sample, documents, id_fold, map_documents
 
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def byte_windows(text: str, size: int) -> np.ndarray:
@@ -103,7 +100,7 @@ class ByteConvNet:
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         """Language and probability per text, from the mean over all its windows."""
-        told = [i for i, t in enumerate(texts) if t and LETTER.search(t)]
+        told = [i for i, t in enumerate(texts) if t and any(map(str.isalpha, t))]
         languages, scores = [UNDETERMINED] * len(texts), [0.0] * len(texts)
         if told:
             parts = [byte_windows(texts[i], self.window) for i in told]

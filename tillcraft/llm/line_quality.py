@@ -55,6 +55,7 @@ class LineField:
     def __init__(self):
         self.weights = np.zeros(3 * FEATURES)
         self.moves = np.zeros((2, 2))
+        self.wordless = 0.5
 
     def marginals(self, scores: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
         """Per document each line's probability of being good, and the expected
@@ -116,28 +117,36 @@ class LineField:
             self.moves += change[-4:].reshape(2, 2)
 
     def quality(self, texts: list[str | None]) -> list[float]:
-        """Length-weighted mean of the lines' probabilities; 0 without any word."""
+        """Length-weighted mean of the lines' probabilities; ``wordless`` without any word."""
         lines = [[x for x in (t or "").split("\n") if x.strip()] for t in texts]
         shapes = [with_neighbours(np.array([line_features(x) for x in d]).reshape(-1, FEATURES))
                   for d in lines]
         good, _ = self.marginals([s @ self.weights for s in shapes])
-        return [float(np.average(g, weights=[len(x) for x in d])) if d else 0.0
+        return [float(np.average(g, weights=[len(x) for x in d])) if d else self.wordless
                 for g, d in zip(good, lines)]
 
 
 def train_line_field(labelled: DataFrame) -> LineField | None:
-    """Fit on the given rows of (``doc_id``, ``text``, ``quality``)."""
-    rows = sorted((r.doc_id, r.quality, r.text) for r in labelled.collect())
-    lines, labels = [], []
+    """Fit on the given rows of (``doc_id``, ``text``, ``quality``).
+
+    Texts without words have no lines; the share of good ones among them, drawn
+    towards that of all texts by one text's weight, becomes their score.
+    """
+    rows = sorted((r.doc_id, r.quality, r.text or "") for r in labelled.collect())
+    lines, labels, wordless = [], [], []
     for _, quality, text in rows:
         found = [line_features(x) for x in text.split("\n") if x.strip()]
         if found:
             lines.append(with_neighbours(np.array(found)))
             labels.append(quality)
-    if not lines:
+        else:
+            wordless.append(quality)
+    if not rows:
         return None
     field = LineField()
-    field.fit(lines, np.array(labels))
+    field.wordless = (sum(wordless) + sum(r[1] for r in rows) / len(rows)) / (len(wordless) + 1)
+    if lines:
+        field.fit(lines, np.array(labels))
     return field
 
 
@@ -146,14 +155,15 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, bound: int)
     before the join, so that no text is shuffled."""
     known = bounded_sample(labels.where(F.col(label).isNotNull()).select("doc_id", label),
                            "doc_id", bound)
-    return (docs.where("text is not null").select("doc_id", "text")
+    return (docs.select("doc_id", "text")
             .join(small_or_plain(known), "doc_id"))
 
 
 def score_quality(docs: DataFrame, field: LineField | None) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1, higher is better) for every row.
 
-    Null, empty and blank texts score 0; without a model every row scores 0.5.
+    Null, empty and blank texts score as such texts were labelled; without a
+    model every row scores 0.5.
     """
     def make():
         return lambda ids, texts: {

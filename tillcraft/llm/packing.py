@@ -121,18 +121,32 @@ class SequencePacker:
         return done
 
 
+def encode_turns(encode, turns: list[dict] | None) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of an example's turns, one after another, and which of them bear loss."""
+    parts = [(encode(t["text"] or ""), bool(t["loss"])) for t in turns or [] if t]
+    return (np.concatenate([np.zeros(0, "<u4"), *(ids for ids, _ in parts)]).astype("<u4"),
+            np.repeat(np.array([loss for _, loss in parts], bool), [len(ids) for ids, _ in parts]))
+
+
 def pack_documents(docs: DataFrame, folder: str, max_tokens: int = 1024, max_segments: int = 64,
-                   max_loss_tokens: int | None = None, end_id: int = 0) -> DataFrame:
+                   max_loss_tokens: int | None = None, end_id: int = 0, turns: str | None = None,
+                   cut: bool = True) -> DataFrame:
     """Tokenize and pack the texts of ``docs`` (``doc_id``, ``text``).
 
     Every document is its text's ids (none for a null or empty text) and then
-    ``end_id``; all its tokens bear loss. Returns one row per piece; each id
-    lies in exactly one piece. Rows are packed within their partition, so no
-    text is shuffled and a task that runs again gives the same sequences.
+    ``end_id``; all its tokens bear loss. For instruction data, ``turns`` names
+    a column that takes the place of ``text``: an array of structs ``text`` and
+    ``loss``, which tells whether a turn's tokens bear loss; the end does if the
+    last turn does. Without ``cut`` examples stay whole, and one that exceeds a
+    limit fails the job.
+
+    Returns one row per piece; each id lies in exactly one piece. Rows are
+    packed within their partition, so no text is shuffled and a task that runs
+    again gives the same sequences.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = load_encoder(folder)
-        packer = SequencePacker(max_tokens, max_segments, max_loss_tokens or max_tokens,
+        packer = SequencePacker(max_tokens, max_segments, max_loss_tokens or max_tokens, cut,
                                 first_sequence=TaskContext.get().partitionId() << 33)
 
         def rows() -> pa.RecordBatch:
@@ -141,13 +155,17 @@ def pack_documents(docs: DataFrame, folder: str, max_tokens: int = 1024, max_seg
 
         end = np.array([end_id], dtype="<u4")
         for batch in batches:
-            for key, text in zip(batch.column(0), batch.column(1)):
-                packer.add(key.as_py(), np.concatenate([encode(text.as_py() or ""), end]))
+            for key, content in zip(batch.column(0), batch.column(1)):
+                if turns:
+                    ids, loss = encode_turns(encode, content.as_py())
+                    packer.add(key.as_py(), np.append(ids, end), np.append(loss, loss[-1:].any()))
+                else:
+                    packer.add(key.as_py(), np.concatenate([encode(content.as_py() or ""), end]))
             yield rows()
         packer.finish()
         yield rows()
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, PIECE_SCHEMA)
+    return docs.select(F.col("doc_id").cast("long"), turns or "text").mapInArrow(run, PIECE_SCHEMA)
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:

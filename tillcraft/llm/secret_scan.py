@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from tillcraft.llm.common import documents, small_or_plain
+from tillcraft.llm.common import documents
 
 # Per kind, in reporting order: the pattern and the group that holds the value.
 # Where runs under the least length cannot hold a longer match, the pattern says
@@ -26,6 +26,8 @@ KINDS = {
 }
 BASE_KINDS = ("assign", "access", "hex")
 LEAST_ASSIGNED = 12
+# Patterns of secrets to take out are sent to every executor up to this size in all.
+BROADCAST_BYTES = 64 << 20
 
 
 def _pieces(kind: str) -> Column:
@@ -111,13 +113,18 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def redact_live_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
-    """``docs`` with every live-looking value replaced by ``mark``; ``n_chars`` follows."""
+    """``docs`` with every live-looking value replaced by ``mark``; ``n_chars`` follows.
+
+    Texts are told apart by their hash, so rows with a null or repeated
+    ``doc_id`` are cleaned too.
+    """
     placed = with_places(docs)
     live = (scan_secrets(placed).where("verdict = 'live'")
-            .groupBy("doc_id", "version").agg(F.collect_set(F.concat(F.lit(r"\Q"), "value", F.lit(r"\E"))).alias("values"))
-            .select("doc_id", "version", F.array_join(F.reverse(F.array_sort("values")), "|").alias("secret_pattern")))
+            .groupBy("version").agg(F.collect_set(F.concat(F.lit(r"\Q"), "value", F.lit(r"\E"))).alias("values"))
+            .select("version", F.array_join(F.reverse(F.array_sort("values")), "|").alias("secret_pattern"))).persist()
+    size = live.agg(F.sum(F.octet_length("secret_pattern") + 50)).first()[0] or 0
     joined = (docs.withColumn("version", F.xxhash64("text"))
-              .join(small_or_plain(live), ["doc_id", "version"], "left"))
+              .join(F.broadcast(live) if size <= BROADCAST_BYTES else live, "version", "left"))
     text = F.when(F.col("secret_pattern").isNull(), F.col("text")).otherwise(
         F.regexp_replace("text", F.col("secret_pattern"), F.lit(mark)))
     changed = joined.withColumn("text", text)

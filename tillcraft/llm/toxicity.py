@@ -156,13 +156,15 @@ def calibrate(x: np.ndarray, labels: np.ndarray, rounds: int = 30) -> np.ndarray
 
 
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, least: int = 5,
-                         calibration: int = 3000) -> ToxicityModel | None:
+                         calibration: int = 3000, calm: int = 10) -> ToxicityModel | None:
     """Count words over every labelled document and derive the two models.
 
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and
     ``toxic``. The model keeps all beginnings seen ``least`` times or more, as
     a table. About ``calibration`` labelled texts, a quarter at most, are not
-    counted but calibrate the score. None unless both classes have words.
+    counted but calibrate the score, beside ``calm`` ordinary texts without a
+    toxic word: where few labels are known, a text that nothing speaks against
+    is not taken for toxic. None unless both classes have words.
     """
     known = labels.where("toxic is not null").select("doc_id", F.col("toxic").cast("int"))
     share = min(0.25, calibration / max(1, known.count()))
@@ -177,8 +179,8 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, least: int = 5,
     held = known.where(aside)
     rows = sorted(tuple(r) for r in toxic_features(texts.join(small_or_plain(held), "doc_id").select("doc_id", "text"), ratios)
                   .join(small_or_plain(held), "doc_id").select("doc_id", "toxic", "mean", "peak").collect())
-    x = np.array([(1.0, mean, peak) for _, _, mean, peak in rows]).reshape(-1, 3)
-    return ToxicityModel(ratios, calibrate(x, np.array([toxic for _, toxic, _, _ in rows])))
+    x = np.array([(1.0, mean, peak) for _, _, mean, peak in rows] + [(1.0, 0.0, 0.0)] * calm)
+    return ToxicityModel(ratios, calibrate(x, np.array([toxic for _, toxic, _, _ in rows] + [0] * calm)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
