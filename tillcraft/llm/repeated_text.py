@@ -1,11 +1,10 @@
 """Removal of byte strings that occur earlier in the corpus.
 
-This is prefix doubling, as for a suffix array, over the positions that matter.
-Strings get a name (a hash, which unlike a rank needs no renumbering) from the
-names of their halves: 1, 2, 4 up to 32 bytes. Spark sorts positions by name;
-those whose name is unique cannot begin a repeat and drop out. The rest are
-named anew for a longer stretch and sorted again, until they are unique or the
-wanted length is passed.
+Strings get a name (a hash) from the names of their halves: 1, 2, 4 up to 32
+bytes, as in prefix doubling, but within a task. Spark then sorts positions by
+name once; those whose name is unique cannot begin a repeat and drop out. The
+rest are compared by a hash of the whole stretch around them, and where that
+differs, window by window.
 
 Only one position in about 35 takes part. Of every window of the wanted length
 it is the one where the 32-byte string with the least name lies, so that equal
