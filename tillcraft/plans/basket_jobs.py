@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillcraft.operators import baskets
 from tillcraft.plans.common import labelled_joined_sales, purchases_of, table
 from tillcraft.plans.oracle_base import with_joined, with_valid
-from tillcraft.session import new_run_dir
+from tillcraft.session import new_run_dir, saved
 
 
 def item_labels(spark: SparkSession, root: str) -> DataFrame:
@@ -58,9 +58,12 @@ def recommend_for_items(spark: SparkSession, root: str,
 
 
 def recommend_for_customers(spark: SparkSession, root: str, top_n: int = 3) -> DataFrame:
-    """For every known shopper, the labels they never bought that go best with their basket."""
-    known = baskets.customer_baskets(purchases_of(spark, root)).join(
-        table(spark, root, "shoppers").select("customer_id"), "customer_id", "left_semi")
+    """For every known shopper, the labels they never bought that go best with their basket.
+
+    The baskets are written once, as pair counts and scores both start from them.
+    """
+    known = saved(baskets.customer_baskets(purchases_of(spark, root)).join(
+        table(spark, root, "shoppers").select("customer_id"), "customer_id", "left_semi"), "recommendation_baskets")
     owned = known.select("customer_id", F.explode("items").alias("item"))
     return baskets.recommend_for_customers(owned, baskets.pair_counts_from_baskets(known), top_n)
 
