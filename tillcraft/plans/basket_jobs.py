@@ -88,7 +88,7 @@ def recommendation_backtest(spark: SparkSession, root: str, days: int = 60, top_
     after = labelled.filter(F.col("first_day") > cutoff).select("customer_id", "item", F.lit(1).alias("hit"))
     tested = after.select("customer_id").distinct()
     pairs = baskets.pair_counts(before)
-    tested_baskets = before.join(tested, "customer_id", "left_semi")
+    tested_baskets = saved(before.join(tested, "customer_id", "left_semi"), "tested_baskets")
     offers = (baskets.recommend_for_customers(tested_baskets, pairs, top_n).drop("score")
               .withColumn("method", F.lit("pairs"))
               .unionByName(baskets.most_popular_missing(before, tested, top_n)
