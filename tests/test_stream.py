@@ -4,6 +4,7 @@ import datetime as dt
 import decimal
 
 import pytest
+from pyspark.sql.types import StructType
 
 from tests.helpers import assert_same_rows, data_dir, duck
 from tillcraft.operators import baskets, cleaning, segments
@@ -11,6 +12,7 @@ from tillcraft.plans import basket_jobs
 from tillcraft.schemas import TRANSACTIONS
 from tillcraft.sources import read_table
 from tillcraft.streaming import customers, feed
+from tillcraft.streaming.keyed_table import KeyedTable
 
 
 def _row(sale, day, quantity, arrived, customer=1, product=2, month=3):
@@ -99,3 +101,19 @@ def test_replayed_epoch_changes_nothing(spark, arrive):
     assert table.read().collect() == held
     rows = feed.write_once(spark.range(3), f"{out}/other", 5)
     assert feed.write_once(spark.range(9), f"{out}/other", 5).count() == rows.count() == 3
+
+
+def test_merge_writes_its_batch_alone(spark, tmp_path):
+    def written():
+        return {f: f.stat().st_mtime_ns for f in tmp_path.rglob("*.parquet")}
+
+    table = KeyedTable(spark, f"{tmp_path}/t", StructType.fromDDL("id long, version long, text string"), "id", "version")
+    table.merge(spark.range(100).selectExpr("id", "1L as version", "'old' as text"), "first")
+    before = written()
+    late = spark.createDataFrame([(1, 2, "new"), (1, 3, "newest"), (2, 0, "late"), (200, 1, "new")], table.schema)
+    table.merge(late, "second")
+    table.merge(late, "second")
+    assert before.items() <= written().items()
+    rows = {r.id: r.text for r in table.read().collect()}
+    assert len(rows) == 101 and (rows[1], rows[2], rows[200]) == ("newest", "old", "new")
+    assert {r.id: r.text for r in table.rows_for(late).collect()} == {1: "newest", 2: "old", 200: "new"}

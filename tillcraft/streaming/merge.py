@@ -9,6 +9,9 @@ changes nothing.
 
 from __future__ import annotations
 
+import datetime as dt
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,12 +44,13 @@ def merge_batches(spark: SparkSession, tx: DataFrame, target_dir: str,
     """Merge every pending arrival day of ``tx`` into the target, in day order.
 
     Up to ``days_per_commit`` consecutive days are merged by one write, as each
-    rewrites the partitions it touches. Returns the number of days merged.
+    reads the feed. Returns the number of days merged.
     """
     target, todo = target_table(spark, target_dir), pending_days(tx, target_dir)
     groups = [list(todo)[i:i + days_per_commit] for i in range(0, len(todo), days_per_commit)]
     for days in groups[:stop_after_commits]:
-        target.merge(tx.filter(utc_day("loaded_at").cast("string").isin(days)), todo[days[-1]])
+        batch = hashlib.sha256(" ".join(todo[day] for day in days).encode()).hexdigest()
+        target.merge(tx.filter(utc_day("loaded_at").isin([dt.date.fromisoformat(day) for day in days])), f"{days[0]}_{batch}")
         names = spark.createDataFrame([(todo[day],) for day in days], "name string")
         names.coalesce(1).write.mode("append").parquet(f"{target_dir}/merged_days")
     return sum(map(len, groups[:stop_after_commits]))
