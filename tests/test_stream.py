@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from tests.helpers import assert_same_rows, data_dir, duck
-from tillcraft.operators import baskets, cleaning, segments
+from tillcraft.operators import baskets, cleaning, reviews, segments
 from tillcraft.plans import basket_jobs
 from tillcraft.schemas import TRANSACTIONS
 from tillcraft.sources import read_table
@@ -117,3 +117,15 @@ def test_merge_writes_its_batch_alone(spark, tmp_path):
     rows = {r.id: r.text for r in table.read().collect()}
     assert len(rows) == 101 and (rows[1], rows[2], rows[200]) == ("newest", "old", "new")
     assert {r.id: r.text for r in table.rows_for(late).collect()} == {1: "newest", 2: "old", 200: "new"}
+
+
+def test_pair_changes_from_baskets(spark):
+    """Made-up baskets: one is new, one loses an item and gets it back, one was there before."""
+    sold = spark.createDataFrame([(1, "a", "2025-03", 1), (1, "b", "2025-04", 2), (2, "a", "2025-03", -1), (2, "a", "2025-05", 1),
+                                  (3, "c", "2025-03", 1)], "customer_id long, item string, month string, sales long")
+    held = spark.createDataFrame([(2, [("a", "", "~", 1), ("b", "", "~", 1), ("c", "", "2025-01", 0)], 0), (3, [("c", "", "~", 4), ("a", "", "~", 1)], 0)],
+                                 customers.basket_table(spark, "unused").schema)
+    spans = customers.basket_spans(sold, held)
+    assert {tuple(r) for r in customers.changed_pairs(spans).collect()} == {
+        ("2025-04", "a", "b", 1), ("2025-03", "a", "b", -1), ("2025-05", "a", "b", 1)}
+    assert {(s.item, s.sales) for r in spans.where("customer_id = 3").collect() for s in r.spans} == {("a", 1), ("c", 5)}
