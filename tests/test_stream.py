@@ -129,3 +129,8 @@ def test_pair_changes_from_baskets(spark):
     assert {tuple(r) for r in customers.changed_pairs(spans).collect()} == {
         ("2025-04", "a", "b", 1), ("2025-03", "a", "b", -1), ("2025-05", "a", "b", 1)}
     assert {(s.item, s.sales) for r in spans.where("customer_id = 3").collect() for s in r.spans} == {("a", 1), ("c", 5)}
+
+
+def test_sales_stream_writes_changes_and_sales_alone(spark, arrive, tmp_path):
+    arrive(_row(1, "2025-03-01", 1, 2))
+    assert {p.name for p in (tmp_path / "out").iterdir()} == {"changes", "sales", "checkpoint"}
