@@ -134,3 +134,11 @@ def test_pair_changes_from_baskets(spark):
 def test_sales_stream_writes_changes_and_sales_alone(spark, arrive, tmp_path):
     arrive(_row(1, "2025-03-01", 1, 2))
     assert {p.name for p in (tmp_path / "out").iterdir()} == {"changes", "sales", "checkpoint"}
+
+
+def test_state_of_sales_days_is_running_sums(spark, arrive, tmp_path):
+    """Each run writes only the days of customers that changed."""
+    customers.run_rfm(spark, arrive(_row(1, "2025-03-01", 1, 2), _row(2, "2025-03-02", 1, 2, customer=7)))
+    customers.run_rfm(spark, arrive(_row(3, "2025-03-01", 2, 4)))
+    days = spark.read.option("recursiveFileLookup", "true").parquet(f"{tmp_path}/out/rfm_days")
+    assert sorted((r.customer_id, r.sales, int(r.revenue)) for r in days.collect()) == [(1, 1, 5), (1, 2, 15), (7, 1, 5)]
