@@ -142,3 +142,13 @@ def test_state_of_sales_days_is_running_sums(spark, arrive, tmp_path):
     customers.run_rfm(spark, arrive(_row(3, "2025-03-01", 2, 4)))
     days = spark.read.option("recursiveFileLookup", "true").parquet(f"{tmp_path}/out/rfm_days")
     assert sorted((r.customer_id, r.sales, int(r.revenue)) for r in days.collect()) == [(1, 1, 5), (1, 2, 15), (7, 1, 5)]
+
+
+def test_scores_of_reviews_alone(spark):
+    """Made-up reviews, some without words or without opinions."""
+    lexicon = spark.createDataFrame([("good", "opinion", 0.7, 1.0), ("very", "intensifier", 0.0, 1.3), ("bad", "opinion", -0.6, 1.0)],
+                                    "word string, kind string, polarity double, intensity double")
+    texts = spark.createDataFrame([(1, "very good, not bad"), (2, None), (3, ""), (4, "a hat"), (5, "good")], "review_id long, review_text string")
+    got, want = reviews.review_scores(texts, lexicon), reviews.with_sentiment(texts, lexicon).select("review_id", "score", "label")
+    assert sorted(got.collect()) == sorted(want.collect()) and got.count() == 5
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("Join") == 1
