@@ -1,5 +1,6 @@
 """Job behaviours: missing tables, required references, estimate accuracy."""
 
+import json
 import tempfile
 
 import pytest
@@ -45,3 +46,23 @@ def test_distinct_buyer_estimate_within_five_percent(spark):
     assert est.keys() == exact.keys()
     for m, n in exact.items():
         assert abs(est[m] - n) <= 0.05 * n
+
+
+def test_references_are_checked_once_per_key(spark):
+    """A made-up guest account with many sales, and keys that match nothing."""
+    tx = spark.createDataFrame([(i, 1, 5) for i in range(50)] + [(50, 2, None), (51, None, 6), (52, 2, 5)],
+                               "transaction_id long, customer_id long, product_id long")
+    reviews = spark.createDataFrame([(1, 0, 5), (2, 0, 6), (3, 99, 5), (4, None, 5), (5, 1, None)],
+                                    "review_id long, transaction_id long, product_id long")
+    shoppers, products = spark.createDataFrame([(1,)], "customer_id long"), spark.createDataFrame([(5,)], "product_id long")
+    report, broken = reference_report(tx, reviews, shoppers, products)
+    assert {tuple(r) for r in report.collect()} == {
+        ("transactions.customer_id", 53, 1, 2, 50), ("transactions.product_id", 53, 1, 1, 51),
+        ("reviews.transaction_id", 5, 1, 1, 3), ("reviews.product_id", 5, 1, 1, 3),
+        ("reviews.product_id->transactions.product_id", 5, 1, 3, 1)}
+    found = {(r.reference, r.status, json.loads(r.row).get("review_id")) for r in broken.collect() if r.reference.startswith("reviews.product_id->")}
+    assert found == {(r, s, i) for r in ["reviews.product_id->transactions.product_id"] for s, i in
+                     [("missing", 2), ("missing", 3), ("missing", 4), ("null", 5)]}
+    # The sales themselves are neither sorted nor moved to be matched.
+    plan = broken._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
