@@ -124,3 +124,10 @@ def test_frequent_values_stay_within_their_error(spark):
         error = len(values) / counters
         assert all(exact[v] <= n <= exact[v] + error for v, n in got.items())
         assert {v for v, n in exact.items() if n > error} <= set(got)
+
+
+def test_sampled_reviews_come_from_stored_sales(spark):
+    """Several passes choose the sample; none of them cleans the feed again."""
+    from tillcraft.plans import synth_jobs
+    plan = synth_jobs.sample_reviews_exact(spark, data_dir("odd"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan
