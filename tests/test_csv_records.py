@@ -104,3 +104,10 @@ def test_types_by_hand(spark):
     assert got["d"] == ("string", 3, 0, 3, "", "x")
     assert got["e"] == ("string", 3, 3, 0, None, None)
     assert got["f"][0] == "timestamp"
+
+
+def test_columns_are_profiled_one_by_one(spark):
+    """A column with very many values does not share its counts with the others."""
+    texts = spark.createDataFrame([("1", "x"), ("2", "x")], "a string, b string")
+    plan = csv_source.profile_columns(texts)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Expand" not in plan and "Union" in plan
