@@ -152,3 +152,18 @@ def test_scores_of_reviews_alone(spark):
     got, want = reviews.review_scores(texts, lexicon), reviews.with_sentiment(texts, lexicon).select("review_id", "score", "label")
     assert sorted(got.collect()) == sorted(want.collect()) and got.count() == 5
     assert got._jdf.queryExecution().optimizedPlan().toString().count("Join") == 1
+
+
+def test_pair_counts_across_runs(spark, arrive):
+    """Made-up sales: a second run adds to a stored basket and takes an item from another."""
+    products = spark.createDataFrame([(2, "Hat", "x"), (3, "Bag", "x")], "product_id long, category string, style_tag string")
+
+    def now(out):
+        customers.run_baskets(spark, out, products)
+        current = {(r.item_a, r.item_b): r.customers for r in customers.pair_table(spark, out).read().collect() if r.customers}
+        counts = {tuple(r) for r in customers.pair_counts(spark, out).collect()}
+        assert current == {r[:2]: r[2] for r in counts}
+        return counts
+
+    assert now(arrive(_row(1, "2025-03-01", 1, 2), _row(2, "2025-03-01", 1, 2, 7), _row(3, "2025-03-01", 1, 2, 7, 3))) == {("Bag (x)", "Hat (x)", 1, 7)}
+    assert now(arrive(_row(4, "2025-03-01", 1, 4, 1, 3), _row(2, "2025-03-01", 0, 4, 7))) == {("Bag (x)", "Hat (x)", 1, 1)}
