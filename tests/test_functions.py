@@ -54,3 +54,11 @@ def test_lookup_attribute_and_select_features(spark):
         lookup_attribute(missing, dim, "product_id", "category").collect()
     picked = select_features(out, ["id", "category"], {"category": "cat"})
     assert picked.columns == ["id", "cat"]
+
+
+def test_percent_is_parsed_at_most_twice(spark):
+    """Once to check the value and once to scale it, whatever else looks at the text."""
+    texts = spark.createDataFrame([("15%",), ("%",), ("",), (None,), ("101%",), (" 2.5 % ",)], "t string")
+    parsed = texts.select(percent_fraction("t").alias("p"))
+    assert [None if r.p is None else float(r.p) for r in parsed.collect()] == [0.15, None, None, None, None, 0.025]
+    assert parsed._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract") <= 2
