@@ -119,6 +119,13 @@ def test_merge_writes_its_batch_alone(spark, tmp_path):
     assert {r.id: r.text for r in table.rows_for(late).collect()} == {1: "newest", 2: "old", 200: "new"}
 
 
+def test_table_without_batches_is_empty_and_needs_no_python(spark, tmp_path):
+    table = KeyedTable(spark, f"{tmp_path}/none", feed.VERSION, "transaction_id", "loaded_at")
+    rows = table.read()
+    assert rows.schema.names == feed.VERSION.names and [f.dataType for f in rows.schema] == [f.dataType for f in feed.VERSION]
+    assert rows.count() == 0 and "RDD" not in rows._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_pair_changes_from_baskets(spark):
     """Made-up baskets: one is new, one loses an item and gets it back, one was there before."""
     sold = spark.createDataFrame([(1, "a", "2025-03", 1), (1, "b", "2025-04", 2), (2, "a", "2025-03", -1), (2, "a", "2025-05", 1),
