@@ -41,6 +41,27 @@ def test_kmeans_does_not_depend_on_partitioning(spark):
     assert np.allclose(one, other, atol=1e-6)
 
 
+def _jobs_during(spark, work) -> int:
+    context = spark.sparkContext
+    context.setJobGroup("counted", "counted")
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    return len(context.statusTracker().getJobIdsForGroup("counted"))
+
+
+def test_kmeans_starts_share_their_passes(spark):
+    points = spark.range(2000).select(F.col("id").alias("customer_id"), (F.col("id") % 4 * 10 + F.rand(5)).alias("x")).checkpoint()
+    few, many = (_jobs_during(spark, lambda n=n: seg.kmeans_fit(points, ["x"], n_init=n)) for n in (1, 12))
+    assert many < 3 * few
+
+
+def test_kmeans_of_fewer_points_than_centres(spark):
+    points = spark.createDataFrame([(i, float(i % 2)) for i in range(9)], "customer_id long, x double")
+    assert seg.kmeans_fit(points, ["x"]) == [[0.0], [1.0]]
+
+
 def test_kmeans_assign_ties_go_to_lower_id(spark):
     df = spark.createDataFrame([(1, 0.0)], "customer_id long, x double")
     centres = spark.createDataFrame([(0, -1.0), (1, 1.0)], "cluster int, cx double")
