@@ -13,7 +13,7 @@ from tillcraft.functions import (clip_at_zero, item_label, percent_fraction, sat
     ("2025-02-28", dt.date(2025, 2, 28)), (" 2025-01-05 ", dt.date(2025, 1, 5)),
     ("2024-02-29", dt.date(2024, 2, 29)), ("2025-02-30", None), ("2025-13-01", None),
     ("0000-01-01", None), ("2025/01/05", None), ("05-01-2025", None), ("20250105", None),
-    ("", None), ("N/A", None), (None, None),
+    ("", None), ("N/A", None), (None, None), (" 2025-1-02", None), ("12025-01-02", None), ("-2025-01-02", None), ("9999-12-31", dt.date(9999, 12, 31)),
 ])
 def test_strict_iso_date(spark, text, expected):
     df = spark.createDataFrame([(text,)], "d string")
@@ -24,7 +24,7 @@ def test_strict_iso_date(spark, text, expected):
     ("15%", Decimal("0.1500")), (" 15%", Decimal("0.1500")), ("20 %", Decimal("0.2000")),
     ("25% ", Decimal("0.2500")), ("10.0%", Decimal("0.1000")), ("0%", Decimal("0.0000")),
     ("100%", Decimal("1.0000")), ("101%", None), ("0.1", None), ("", None), ("N/A", None),
-    ("-5%", None), ("1e1%", None), (None, None),
+    ("-5%", None), ("1e1%", None), (None, None), ("5%%", None), ("+5%", None), ("005%", Decimal("0.0500")), ("99999999999%", None),
 ])
 def test_percent_fraction(spark, text, expected):
     df = spark.createDataFrame([(text,)], "p string")
