@@ -40,6 +40,23 @@ def test_records_equal_those_of_a_sequential_reader(spark, tmp_path, small_parts
     assert sorted(tuple(r) for r in got.collect()) == rows and quarantine.count() == 0
 
 
+def test_lines_that_are_records_are_parsed_as_they_are_read(spark, tmp_path, small_parts, monkeypatch):
+    monkeypatch.setattr(csv_source, "_read_lines", None)
+    rows = "".join(f'{i},"t, ""{i}""",{i}\n' for i in range(50))
+    # Made-up damage in the second file: a field is missing.
+    (tmp_path / "a.csv").write_text("id,text,n\n\n" + rows)
+    (tmp_path / "b.csv").write_bytes(("id,text,n\n" + rows + "1,2\n").replace("\n", "\r\n").encode())
+    got, quarantine = ingest_csv(spark, str(tmp_path), schema_of(spark, "id int, text string, n int"))
+    assert sorted(tuple(r) for r in got.collect()) == sorted([(i, f't, "{i}"', i) for i in range(50)] * 2)
+    assert [tuple(r) for r in quarantine.collect()] == [("1,2", "does not fit the schema")]
+
+
+def test_carriage_returns_stay_where_the_header_has_none(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b"a,b\n1,x\r\n2,y\n")
+    rows, _ = ingest_csv(spark, str(tmp_path), schema_of(spark, "a int, b string"))
+    assert sorted(tuple(r) for r in rows.collect()) == [(1, "x\r"), (2, "y")]
+
+
 # Made-up damage: each stands alone in quarantine, and the records around it stay.
 DAMAGED = ["1,2", "x,two,3", '7,"a text\nover lines, and a comma",3,4', '8,"never\ncloses\n,1']
 
