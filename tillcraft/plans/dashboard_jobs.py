@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcraft.operators.cleaning import clean_transactions
 from tillcraft.plans import basket_jobs, sales_jobs, segment_jobs
 from tillcraft.plans.oracle_base import with_joined
 from tillcraft.session import new_run_dir
@@ -35,7 +36,10 @@ def refresh_dashboard(spark: SparkSession, roots: str | Sequence[str]) -> DataFr
     found = find_tables(spark, roots, ["shoppers", "products", "transactions"])
     out = new_run_dir(spark, "dashboard")
     for name, path in found.items():
-        read_table(spark, path.rsplit("/", 1)[0], name).write.parquet(table_path(f"{out}/tables", name))
+        rows = read_table(spark, path.rsplit("/", 1)[0], name)
+        # Sales are cleaned here once; every page reads the valid ones.
+        name, rows = ("valid_sales", clean_transactions(rows)) if name == "transactions" else (name, rows)
+        rows.write.parquet(table_path(f"{out}/tables", name))
     report = None
     for name, job, column in PAGES:
         job(spark, f"{out}/tables").write.parquet(f"{out}/pages/{name}")
